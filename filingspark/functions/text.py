@@ -51,3 +51,16 @@ def sql_name(c: str | Column) -> Column:
 def numeric_order(c: str | Column) -> Column:
     """Sort key for year or period text compared as a number."""
     return _col(c).try_cast("int")
+
+
+def strip_ws(c: str | Column) -> Column:
+    """The text with leading and trailing white space (Unicode-aware) removed."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
+def onclick_url(c: str | Column) -> Column:
+    """URL inside a JavaScript ``onclick``: the text from the first '(' to
+    the next parenthesis, single quotes removed; null without the attribute."""
+    c = _col(c)
+    inner = F.regexp_extract(c, r"\(([^()]*)", 1)
+    return F.when(c.isNotNull(), F.translate(inner, "'", ""))
