@@ -4,7 +4,7 @@ SELECT 'filer' AS filing_type, year, period, count(*) AS n_rows,
 FROM filer_rows WHERE filerid IS NOT NULL AND filerid <> '' AND (beginning IS NULL OR regexp_matches(beginning, '^-?[0-9]+(\.[0-9]{1,2})?$')) AND (monetary IS NULL OR regexp_matches(monetary, '^-?[0-9]+(\.[0-9]{1,2})?$')) AND (inkind IS NULL OR regexp_matches(inkind, '^-?[0-9]+(\.[0-9]{1,2})?$')) GROUP BY year, period
 UNION ALL
 SELECT 'contrib' AS filing_type, year, period, count(*) AS n_rows,
-       CAST(sum(CASE WHEN contamt1 IS NOT NULL OR contamt2 IS NOT NULL OR contamt3 IS NOT NULL THEN coalesce(CAST(contamt1 AS DECIMAL(18,2)), 0) + coalesce(CAST(contamt2 AS DECIMAL(18,2)), 0) + coalesce(CAST(contamt3 AS DECIMAL(18,2)), 0) END) AS DECIMAL(18,2)) AS amount_total
+       CAST(sum(CASE WHEN contamt1 IS NOT NULL OR contamt2 IS NOT NULL OR contamt3 IS NOT NULL THEN coalesce(TRY_CAST(contamt1 AS DECIMAL(18,2)), 0) + coalesce(TRY_CAST(contamt2 AS DECIMAL(18,2)), 0) + coalesce(TRY_CAST(contamt3 AS DECIMAL(18,2)), 0) END) AS DECIMAL(18,2)) AS amount_total
 FROM contribution_rows WHERE filerid IS NOT NULL AND filerid <> '' AND (contamt1 IS NULL OR regexp_matches(contamt1, '^-?[0-9]+(\.[0-9]{1,2})?$')) AND (contamt2 IS NULL OR regexp_matches(contamt2, '^-?[0-9]+(\.[0-9]{1,2})?$')) AND (contamt3 IS NULL OR regexp_matches(contamt3, '^-?[0-9]+(\.[0-9]{1,2})?$')) GROUP BY year, period
 UNION ALL
 SELECT 'receipt' AS filing_type, year, period, count(*) AS n_rows,
