@@ -166,3 +166,70 @@ def amount_quantiles(slots: DataFrame, quantiles: list[float] | None = None,
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_values").alias("value"))
     return (agg.select("section", "n", F.inline(pairs))
             .select("section", F.col("q").cast("double"), F.col("value").cast(MONEY), "n"))
+
+
+def identity_clusters(contrib: DataFrame) -> DataFrame:
+    """Clusters of contributor records that likely denote one person.
+
+    A node is a (name key, five-digit ZIP) pair.  Nodes of the same name are
+    linked when rows of each name the same employer; the links run through
+    one relay vertex per (name, employer), so a common employer never
+    expands into all pairs of its employees' ZIP codes.
+    """
+    from filingspark.operators.graph import connected_components
+
+    rows = (contrib.filter(F.col("contributor").isNotNull())
+            .select(name_key("contributor").alias("name_key"),
+                    F.coalesce(F.substring(strip_ws("zipcode"), 1, 5), F.lit("")).alias("zip5"),
+                    F.when(F.col("ename").isNotNull(), name_key("ename")).alias("employer_key")))
+    nodes = rows.groupBy("name_key", "zip5").agg(F.count(F.lit(1)).alias("n_rows"))
+    node_v = F.struct(F.lit("n").alias("kind"), F.col("name_key").alias("name"), F.col("zip5").alias("part"))
+    emp_v = F.struct(F.lit("e").alias("kind"), F.col("name_key").alias("name"),
+                     F.col("employer_key").alias("part"))
+    edges = (rows.filter(F.col("employer_key").isNotNull())
+             .select(node_v.alias("src"), emp_v.alias("dst")).distinct())
+    cluster_id = F.concat_ws("|", "name_key", "zip5")
+    labels = (nodes.select(node_v.alias("vertex"), cluster_id.alias("label"))
+              .unionByName(edges.select(F.col("dst").alias("vertex"),
+                                        F.lit(None).cast("string").alias("label")).distinct()))
+    comp = connected_components(edges, labels).filter(F.col("vertex.kind") == "n")
+    return (nodes.join(comp.select(F.col("vertex.name").alias("name_key"),
+                                   F.col("vertex.part").alias("zip5"),
+                                   F.col("label").alias("cluster")), ["name_key", "zip5"])
+            .select("name_key", "zip5", "cluster", "n_rows"))
+
+
+def transfer_components(contrib: DataFrame, directory: DataFrame) -> DataFrame:
+    """Groups of filers linked by committee-to-committee contributions.
+
+    Recipient R and filer F are linked when R has a section IA or IC row
+    whose contributor name key equals F's filer-name key, F other than R.
+    Each name key becomes a relay vertex joined to its recipients and its
+    same-named filers, which connects exactly the linked filers as long as
+    the key involves at least two distinct filers; a key whose only filer
+    is also its only recipient links nobody and is left out.
+    """
+    from filingspark.operators.graph import connected_components
+
+    gifts = (contrib.filter(F.col("section").isin("IA", "IC") & F.col("contributor").isNotNull())
+             .select("filerid", name_key("contributor").alias("key"), F.lit("r").alias("role")))
+    names = (directory.filter(F.col("filername").isNotNull())
+             .select("filerid", name_key("filername").alias("key"), F.lit("f").alias("role")))
+    links = gifts.unionByName(names).distinct()
+    keys = (links.groupBy("key")
+            .agg(F.count_distinct("filerid").alias("n_filers"),
+                 F.count(F.when(F.col("role") == "r", 1)).alias("n_r"),
+                 F.count(F.when(F.col("role") == "f", 1)).alias("n_f"))
+            .filter((F.col("n_r") > 0) & (F.col("n_f") > 0) & (F.col("n_filers") > 1))
+            .select("key"))
+    used = links.join(keys, "key", "left_semi").select("filerid", "key").distinct()
+    filer_v = F.struct(F.lit("f").alias("kind"), F.col("filerid").alias("id"))
+    key_v = F.struct(F.lit("k").alias("kind"), F.col("key").alias("id"))
+    edges = used.select(filer_v.alias("src"), key_v.alias("dst"))
+    labels = (used.select(filer_v.alias("vertex"), F.col("filerid").alias("label"))
+              .unionByName(used.select(key_v.alias("vertex"), F.lit(None).cast("string").alias("label")))
+              .distinct())
+    comp = (connected_components(edges, labels).filter(F.col("vertex.kind") == "f")
+            .select(F.col("vertex.id").alias("filerid"), F.col("label").alias("component")))
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select("filerid", "component", "size")

@@ -157,3 +157,15 @@ def cover_vs_summary_reconciliation(spark: SparkSession, root: str) -> DataFrame
     joined = cover_exp.join(summary, ["filerid", "year"], "full_outer")
     return joined.select("filerid", "year", "cover_exp", "summary_exp",
                          (F.col("cover_exp") - F.col("summary_exp")).cast("decimal(18,2)").alias("diff"))
+
+
+def contributor_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Contributor records grouped into likely persons."""
+    keep = ["filerid", "contributor", "zipcode", "ename"]
+    return CT.identity_clusters(accepted(spark, root, "contrib", keep))
+
+
+def committee_transfer_components(spark: SparkSession, root: str) -> DataFrame:
+    """Filers connected by committee-to-committee contributions."""
+    return CT.transfer_components(accepted(spark, root, "contrib", ["filerid", "section", "contributor"]),
+                                  annual.filer_directory(spark, root))
