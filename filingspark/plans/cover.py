@@ -8,20 +8,36 @@ from pyspark.sql import functions as F
 from filingspark.operators import cover as C
 from filingspark.operators import periods as P
 from filingspark.plans.inputs import accepted, complete, required_raw
+from filingspark.sources.exports import accepted_amounts
 from filingspark.session import work_dir
 from filingspark.sources.sinks import store, write_table
 
 K = C.K
 
 
+# Columns of each required type that the cover page reads.
+COVER_INPUTS = {
+    "filer": K + ["beginning", "monetary", "inkind"],
+    "contrib": K + ["section", "contamt1", "contamt2", "contamt3"],
+    "receipt": K + ["recamt"],
+    "expense": K + ["expamt"],
+}
+
+
+def accepted_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Accepted, typed and narrowed cover-page inputs from raw export rows."""
+    return {kind: accepted_amounts(raw[kind], kind, cols) for kind, cols in COVER_INPUTS.items()}
+
+
+def cover_from_raw(raw: dict[str, DataFrame]) -> DataFrame:
+    """Cover page of the complete periods among raw rows of the four types."""
+    t = accepted_inputs(raw)
+    return C.cover_page(t["filer"], t["contrib"], t["receipt"], t["expense"],
+                        P.complete_periods(raw))
+
+
 def _inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {
-        "filer": accepted(spark, root, "filer", K + ["beginning", "monetary"]),
-        "contrib": accepted(spark, root, "contrib",
-                            K + ["section", "contamt1", "contamt2", "contamt3"]),
-        "receipt": accepted(spark, root, "receipt", K + ["recamt"]),
-        "expense": accepted(spark, root, "expense", K + ["expamt"]),
-    }
+    return accepted_inputs(required_raw(spark, root))
 
 
 def cover_page(spark: SparkSession, root: str) -> DataFrame:
