@@ -233,3 +233,59 @@ def transfer_components(contrib: DataFrame, directory: DataFrame) -> DataFrame:
             .select(F.col("vertex.id").alias("filerid"), F.col("label").alias("component")))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("filerid", "component", "size")
+
+
+def _band(total: Column) -> Column:
+    return (F.when(total.isNull(), F.lit("none")).when(total <= 50, F.lit("le_50"))
+            .when(total <= 250, F.lit("50_to_250")).otherwise(F.lit("over_250")))
+
+
+def section_features(contrib: DataFrame, committee_names: DataFrame) -> DataFrame:
+    """Contribution rows with the features the section model uses: the row
+    total's dollar band, whether employer and occupation are given, and
+    whether the contributor's name is a filer's name (a committee)."""
+    names = committee_names.select(F.col("key").alias("_ckey"), F.lit(True).alias("is_committee"))
+    return (contrib.withColumn("band", _band(row_total()))
+            .withColumn("has_employer", F.col("ename").isNotNull())
+            .withColumn("has_occupation", F.col("occupation").isNotNull())
+            .withColumn("_ckey", name_key("contributor"))
+            .join(names, "_ckey", "left")
+            .withColumn("is_committee", F.coalesce("is_committee", F.lit(False)))
+            .drop("_ckey"))
+
+
+FEATURES = ["band", "has_employer", "has_occupation", "is_committee"]
+
+
+def section_model(training: DataFrame) -> DataFrame:
+    """Most frequent section per feature combination, with its share."""
+    counts = training.groupBy(*FEATURES, "section").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy(*FEATURES).agg(
+        F.max_by("section", F.struct("n", F.col("section"))).alias("proposed_section"),
+        F.max("n").alias("_top"), F.sum("n").alias("_all"))
+    return best.select(*FEATURES, "proposed_section",
+                       (F.col("_top") / F.col("_all")).alias("confidence"))
+
+
+def infer_sections(contrib: DataFrame, committee_names: DataFrame, valid_codes: DataFrame) -> DataFrame:
+    """Proposed sections for rows whose code is missing or malformed.
+
+    A code that becomes valid once trimmed and upper-cased is proposed as
+    such; otherwise the most frequent section among correctly coded rows
+    with the same features is proposed, with its share as confidence.
+    """
+    codes = valid_codes.select(F.col("code").alias("_norm")).distinct()
+    feats = section_features(contrib, committee_names)
+    valid = feats.join(small_side(codes.withColumnRenamed("_norm", "section")), "section", "left_semi")
+    model = small_side(section_model(valid))
+    bad = feats.join(codes.withColumnRenamed("_norm", "section"), "section", "left_anti")
+    bad = (bad.withColumn("_norm", F.upper(strip_ws("section")))
+           .join(small_side(codes.withColumn("_ok", F.lit(True))), "_norm", "left"))
+    fixed = bad.filter(F.col("_ok")).select(
+        "year", "period", "filerid", "source_file", "line_no", "section",
+        F.col("_norm").alias("proposed_section"), F.lit("normalized").alias("method"),
+        F.lit(1.0).alias("confidence"))
+    learned = (bad.filter(F.col("_ok").isNull()).join(model, FEATURES, "left")
+               .select("year", "period", "filerid", "source_file", "line_no", "section",
+                       "proposed_section", F.lit("model").alias("method"), "confidence"))
+    return fixed.unionByName(learned)

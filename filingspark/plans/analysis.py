@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.functions.money import money_sum
-from filingspark.functions.text import numeric_order
+from filingspark.functions.text import name_key, numeric_order
 from filingspark.operators import contributions as CT
 from filingspark.operators import cover as C
 from filingspark.operators import exports as X
@@ -169,3 +169,26 @@ def committee_transfer_components(spark: SparkSession, root: str) -> DataFrame:
     """Filers connected by committee-to-committee contributions."""
     return CT.transfer_components(accepted(spark, root, "contrib", ["filerid", "section", "contributor"]),
                                   annual.filer_directory(spark, root))
+
+
+def _section_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    keep = ["year", "period", "filerid", "section", "contributor", "ename", "occupation",
+            "source_file", "line_no", "contamt1", "contamt2", "contamt3"]
+    contrib = accepted(spark, root, "contrib", keep)
+    names = (annual.filer_directory(spark, root).filter(F.col("filername").isNotNull())
+             .select(name_key("filername").alias("key")).distinct())
+    codes = read_table(spark, root, "code_lists")
+    sections = (codes.filter(F.col("list_name") == "report_sections").select("code")
+                .unionByName(spark.createDataFrame([("ID",)], "code string")).distinct())
+    return contrib, names, sections
+
+
+def section_code_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed sections for contribution rows with a missing or malformed
+    code, learnt from the correctly coded rows.
+
+    Valid codes are the listed report sections plus ID, which filings use
+    although the list omits it.
+    """
+    contrib, names, sections = _section_inputs(spark, root)
+    return CT.infer_sections(contrib, names, sections)
