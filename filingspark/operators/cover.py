@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingspark.functions.money import money_sum, null_sum
-from filingspark.operators.joins import small_side
 from filingspark.schemas import MONEY
 
 K = ["year", "period", "filerid"]
@@ -41,10 +40,16 @@ def _narrow(df: DataFrame, src: str, **measures: Column) -> DataFrame:
 
 
 def gate(df: DataFrame, periods: DataFrame | None) -> DataFrame:
-    """Rows of ``df`` whose period is in ``periods`` (all rows when None)."""
+    """Rows of ``df`` whose period is in ``periods`` (all rows when None).
+
+    ``periods`` is an aggregate with one row per reporting period; AQE
+    measures it once materialised and broadcasts it when it is small,
+    falling back to a shuffle join otherwise, so the filter costs no extra
+    pass over the data.
+    """
     if periods is None:
         return df
-    return df.join(small_side(periods.select("year", "period")), ["year", "period"], "left_semi")
+    return df.join(periods.select("year", "period"), ["year", "period"], "left_semi")
 
 
 def stacked_measures(filer: DataFrame | None = None, contrib: DataFrame | None = None,

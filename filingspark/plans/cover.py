@@ -51,9 +51,11 @@ def cover_page_report(spark: SparkSession, root: str, out: str | None = None) ->
     """Rebuild and store the cover pages of all complete periods.
 
     Stores, under ``out``: ``missing_filings`` (the types absent from each
-    incomplete period), ``key_totals`` (one row per filer and period) and the
-    thirteen report tables, all partitioned by year and period; a rebuild
-    replaces only the periods it writes.  Returns the cover page, one row per
+    incomplete period), ``key_totals`` (one row per filer and period) and
+    the thirteen report tables projected from it, all partitioned by year
+    and period, so a rebuild replaces only the periods it writes.  The
+    totals are clustered by period once when stored, so the thirteen
+    projections write well-sized files without another shuffle.  Returns the cover page, one row per
     accepted filer row, read from the stored totals.
     """
     out = out or work_dir(spark, "cover_page_report")
@@ -65,7 +67,7 @@ def cover_page_report(spark: SparkSession, root: str, out: str | None = None) ->
                      periods)
     totals = store(C.with_boxes(C.key_totals(stacked)), f"{out}/key_totals", ["year", "period"])
     for name, table in C.report_tables(totals).items():
-        write_table(table, f"{out}/report/{name}", ["year", "period"])
+        write_table(table, f"{out}/report/{name}", ["year", "period"], balance=False)
     return C.per_filer_row(totals).select(*C.COVER_COLUMNS)
 
 

@@ -7,13 +7,21 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet", **options: str) -> None:
+                fmt: str = "parquet", balance: bool = True, **options: str) -> None:
     """Write ``df`` to ``path``, replacing only the partitions it holds.
 
     With partition columns the write runs in dynamic overwrite mode, so a
     rebuild of some periods leaves the other periods' files untouched and a
     re-run after a failure replaces, never duplicates, a period's rows.
+    Rows are rebalanced by the partition columns first, so each partition
+    value is written as a few well-sized files rather than one small file
+    per task.  ``balance=False`` skips that shuffle for input that is
+    already clustered by the partition columns.
     """
+    if partition_by and balance:
+        # Rows of one partition value meet in few tasks (one file each), and
+        # AQE splits a partition value too large for one task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
@@ -31,11 +39,12 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path).select(*schema.fieldNames())
 
 
-def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def store(df: DataFrame, path: str, partition_by: list[str] | None = None,
+          balance: bool = True) -> DataFrame:
     """Write ``df`` as Parquet and return the stored copy.
 
     The returned frame reads the written files, which cuts the lineage: a
     lost executor later re-reads files instead of recomputing the plan.
     """
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, balance=balance)
     return read_stored(df.sparkSession, path, df.schema)
