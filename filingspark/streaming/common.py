@@ -26,13 +26,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     write_table(tagged, path, (partition_by or []) + ["batch_id"], fmt=fmt)
 
 
-def run_until_caught_up(writer, checkpoint: str) -> None:
+def start_catching_up(writer, checkpoint: str):
     """Start a streaming write that processes everything available, then stops."""
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def await_all(queries) -> None:
+    """Wait for streaming queries to finish; re-raise the first failure."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
+def run_until_caught_up(writer, checkpoint: str) -> None:
+    """Process everything available with one streaming write, then stop."""
+    await_all([start_catching_up(writer, checkpoint)])
 
 
 def exists(spark: SparkSession, path: str) -> bool:

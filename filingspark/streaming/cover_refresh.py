@@ -10,37 +10,33 @@ from pyspark.sql import types as T
 
 from filingspark.operators.joins import small_side
 from filingspark.plans.cover import COVER_INPUTS, cover_from_raw
-from filingspark.schemas import raw_schema
 from filingspark.sources.sinks import write_table
 from filingspark.streaming.common import export_stream, exists, run_until_caught_up, write_batch
 
 REFRESH_COLUMNS = ["year", "period", "filerid", "amt_brought_fwd", "ending_cash_bal"]
 
 
-def _stored_schema(kind: str) -> T.StructType:
-    fields = {f.name: f for f in raw_schema(kind).fields}
-    cols = COVER_INPUTS[kind]
-    return T.StructType([fields[c] for c in cols] + [T.StructField("batch_id", T.LongType())])
+WIDE = sorted({c for cols in COVER_INPUTS.values() for c in cols} - {"year", "period"})
+ROWS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in WIDE]
+    + [T.StructField(c, T.StringType()) for c in ["filing_type", "year", "period"]]
+    + [T.StructField("batch_id", T.LongType())])
 
 
-def _stored(spark: SparkSession, out: str, kind: str) -> DataFrame:
-    path = f"{out}/rows/{kind}"
-    schema = _stored_schema(kind)
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
+def _stored(spark: SparkSession, out: str, touched: DataFrame) -> dict[str, DataFrame]:
+    rows = (spark.read.schema(ROWS_SCHEMA).parquet(f"{out}/rows")
+            .join(small_side(touched), ["year", "period"], "left_semi"))
+    return {kind: rows.filter(F.col("filing_type") == kind).select(*cols)
+            for kind, cols in COVER_INPUTS.items()}
 
 
 def _refresh_batch(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        for kind, cols in COVER_INPUTS.items():
-            rows = batch.filter(F.col("filing_type") == kind).select(*cols)
-            write_batch(rows, f"{out}/rows/{kind}", batch_id, ["year", "period"])
+        write_batch(batch, f"{out}/rows", batch_id, ["filing_type", "year", "period"])
         touched = batch.select("year", "period").distinct()
-        raw = {kind: _stored(spark, out, kind).join(small_side(touched), ["year", "period"], "left_semi")
-               for kind in COVER_INPUTS}
+        raw = _stored(spark, out, touched)
         write_table(cover_from_raw(raw).select(*REFRESH_COLUMNS), f"{out}/cover", ["year", "period"])
         batch.unpersist()
     return handle
@@ -56,7 +52,7 @@ def run_cover_refresh(spark: SparkSession, landing: str, out: str, checkpoint: s
     ``out/cover``.  Late rows re-open their period; a period appears once
     its last missing type arrives.
     """
-    wide = sorted({c for cols in COVER_INPUTS.values() for c in cols})
+    wide = ["year", "period"] + WIDE
     parts = []
     for kind in COVER_INPUTS:
         if not exists(spark, f"{landing.rstrip('/')}/{kind}"):

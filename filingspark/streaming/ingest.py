@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from filingspark.schemas import EXPORT_TABLES, typed_schema
 from filingspark.sources.exports import rejected_rows, status_counts, typed_rows
-from filingspark.streaming.common import export_stream, exists, run_until_caught_up, write_batch
+from filingspark.streaming.common import await_all, export_stream, exists, start_catching_up, write_batch
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("year", T.StringType()), T.StructField("period", T.StringType()),
@@ -36,14 +36,17 @@ def run_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
     Typed rows go to ``out/<type>``, rejects to ``out/quarantine/<type>``
     and row counts to ``out/_counts``.  Calling this again after more files
-    arrive (or after a stop) resumes from ``checkpoint``.
+    arrive (or after a stop) resumes from ``checkpoint``.  The five types
+    run as concurrent streaming queries with separate checkpoints.
     """
+    queries = []
     for kind in EXPORT_TABLES:
         if not exists(spark, f"{landing.rstrip('/')}/{kind}"):
             continue
         stream = export_stream(spark, landing, kind, files_per_batch)
-        run_until_caught_up(stream.writeStream.foreachBatch(_ingest_batch(kind, out)),
-                            f"{checkpoint}/{kind}")
+        queries.append(start_catching_up(stream.writeStream.foreachBatch(_ingest_batch(kind, out)),
+                                         f"{checkpoint}/{kind}"))
+    await_all(queries)
 
 
 def ingest_counts(spark: SparkSession, out: str) -> DataFrame:
