@@ -31,11 +31,16 @@ METRIC_COLUMNS = list(SUMMARY_METRICS.values())
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Each filer's most recent fetch (ties broken by the larger page id)."""
-    w = Window.partitionBy("filer_id").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    """Each filer's most recent fetch (ties broken by the larger page id).
+
+    The choice is made on the small columns alone; the pages themselves are
+    then kept by a semi-join on the chosen ids.
+    """
+    chosen = (pages.groupBy("filer_id")
+              .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+              .select("page_id"))
     return (pages.select("page_id", "filer_id", "fetched_at", "html")
-            .withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+            .join(chosen, "page_id", "left_semi"))
 
 
 def money_text(c: str | Column) -> Column:
@@ -50,8 +55,15 @@ def money_text(c: str | Column) -> Column:
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Raw cells and page status of every filer's latest page."""
-    return summary_page_cells(latest_pages(pages))
+    """Raw cells and page status of every filer's latest page.
+
+    Parsing is CPU-bound Python, so the chosen pages are spread over a
+    fixed number of tasks (twice the cluster's cores) rather than left in
+    however few partitions the scan or AQE would give them.
+    """
+    spark = pages.sparkSession
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return summary_page_cells(latest_pages(pages).repartition(tasks))
 
 
 def summary_cells(parsed: DataFrame) -> DataFrame:
