@@ -60,9 +60,11 @@ def attribute_history(filer: DataFrame) -> DataFrame:
 def merge_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge filer rows of later periods into a stored history.
 
-    Closed versions are kept as stored; each filer's current version is
-    re-opened with the new rows, and versions are renumbered after it.
-    Rows must be later than everything already stored for their filer.
+    Returns the changed part of the history: closed versions in ``stored``
+    pass through unchanged, each touched filer's current version is
+    re-opened with the new rows, and versions are numbered on from it.
+    ``stored`` may hold only the current versions.  Rows must be later than
+    everything already stored for their filer.
     """
     closed = stored.filter(~F.col("is_current"))
     current = stored.filter(F.col("is_current"))

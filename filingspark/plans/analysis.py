@@ -91,24 +91,37 @@ def _filer_history_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filer_attribute_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Versions of each filer's attributes.
+    """Versions of each filer's attributes, kept current year by year.
 
-    The history is built year by year: the first year is written in full,
-    and each later year is merged into the stored history, which re-opens
-    only the filers' current versions and keeps closed versions as stored.
+    The stored history has two parts: ``closed`` holds versions that have
+    ended and is only ever appended to (one folder per merge), and
+    ``current`` holds each filer's open version and is replaced by every
+    merge.  Merging a year re-opens only the current versions of the filers
+    it touches; closed versions are never rewritten.
     """
     out = out or work_dir(spark, "filer_attribute_history")
     rows = _filer_history_rows(spark, root)
     years = sorted((r.year for r in rows.select("year").distinct().collect()),
                    key=lambda y: (int(y) if y.isdigit() else -1, y))
-    stored = None
+    current = None
+    schema = None
     for i, year in enumerate(years):
         batch = rows.filter(F.col("year") == year)
-        history = H.attribute_history(batch) if stored is None else H.merge_history(stored, batch)
-        path = f"{out}/history/v{i:04d}"
-        history.write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(history.schema).parquet(path)
-    return stored
+        if current is None:
+            merged = H.attribute_history(batch)
+        else:
+            merged = H.merge_history(current, batch)
+        schema = merged.schema
+        path = f"{out}/history/stage/{i:04d}"
+        merged.write.mode("overwrite").parquet(path)
+        staged = spark.read.schema(schema).parquet(path)
+        staged.filter(~F.col("is_current")).write.mode("overwrite").parquet(
+            f"{out}/history/closed/merge={i:04d}")
+        staged.filter(F.col("is_current")).write.mode("overwrite").parquet(
+            f"{out}/history/current/merge={i:04d}")
+        current = spark.read.schema(schema).parquet(f"{out}/history/current/merge={i:04d}")
+    closed = spark.read.schema(schema).parquet(f"{out}/history/closed")
+    return closed.select(*schema.fieldNames()).unionByName(current)
 
 
 def filer_directory_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

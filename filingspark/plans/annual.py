@@ -58,12 +58,21 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return A.enrich(annual_summary_pivot(spark, root), filer_directory(spark, root))
 
 
+def write_annual_csv(rows: DataFrame, path: str) -> None:
+    """One CSV file with a header row per year (folder ``year=<year>``).
+
+    The annual summary has one row per filer and year, so a year's rows fit
+    one writer task.
+    """
+    write_table(rows.repartition("year"), path, ["year"], fmt="csv", balance=False, header="true")
+
+
 def annual_summary_enriched(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Annual summary rows with filer attributes; also written as one CSV
     file set per year, with a header row."""
     out = out or work_dir(spark, "annual_summary_enriched")
     rows = store(_enriched(spark, root), f"{out}/annual_summary")
-    write_table(rows, f"{out}/annual_csv", ["year"], fmt="csv", header="true")
+    write_annual_csv(rows, f"{out}/annual_csv")
     return rows
 
 
@@ -91,7 +100,7 @@ def annual_summary_load(spark: SparkSession, root: str, out: str | None = None)
     cells = store(A.summary_cells(parsed), f"{out}/cells", ["year"])
     pivot = A.annual_pivot(A.total_or_latest(cells, regular))
     enriched = store(A.enrich(pivot, filer_directory(spark, root)), f"{out}/annual_summary")
-    write_table(enriched, f"{out}/annual_csv", ["year"], fmt="csv", header="true")
+    write_annual_csv(enriched, f"{out}/annual_csv")
     table = A.warehouse_names(enriched)
     broken = store(A.violations(table), f"{out}/violations")
     valid = table.join(broken.select("filer_id", "year").distinct(), ["filer_id", "year"], "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from filingspark.operators import exports as X
 from filingspark.operators.files import file_inventory as inventory_of
+from filingspark.operators.joins import small_side
 from filingspark.operators.periods import pending_groups
 from filingspark.plans.inputs import accepted
 from filingspark.schemas import AMOUNT_COLUMNS, EXPORT_TABLES, raw_schema, typed_schema
@@ -78,7 +79,7 @@ def ingest_filing_exports(spark: SparkSession, root: str, out: str | None = None
             built = read_stored(spark, ledger, COUNTS_SCHEMA)
             counts = counts.join(built.select(*GROUP), GROUP, "left_anti")
         counts = store(counts, f"{out}/_staging/{kind}")
-        todo = F.broadcast(counts.select("year", "period"))
+        todo = small_side(counts.select("year", "period").distinct())
         rows = raw.join(todo, ["year", "period"], "left_semi")
         write_table(typed_rows(rows, kind), f"{out}/{kind}", ["year", "period"])
         rejects = (rejected_rows(rows, kind)
