@@ -277,7 +277,8 @@ def infer_sections(contrib: DataFrame, committee_names: DataFrame, valid_codes:
     codes = valid_codes.select(F.col("code").alias("_norm")).distinct()
     feats = section_features(contrib, committee_names)
     valid = feats.join(small_side(codes.withColumnRenamed("_norm", "section")), "section", "left_semi")
-    model = small_side(section_model(valid))
+    # One row per feature combination; AQE broadcasts it once measured.
+    model = section_model(valid)
     bad = feats.join(codes.withColumnRenamed("_norm", "section"), "section", "left_anti")
     bad = (bad.withColumn("_norm", F.upper(strip_ws("section")))
            .join(small_side(codes.withColumn("_ok", F.lit(True))), "_norm", "left"))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filingspark.operators.joins import small_side
 
 K = ["year", "period", "filerid"]
 
@@ -42,7 +41,8 @@ def record_documents(typed: DataFrame, max_records: int = MAX_RECORDS_PER_DOCUME
     parts = F.ceil(F.col("_n") / F.lit(max_records))
     part = F.when(F.col("_n").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*columns), parts)).cast("int")
-    rows = typed.join(small_side(big), K, "left").withColumn("part", part)
+    # Only groups above the limit; AQE broadcasts them once measured.
+    rows = typed.join(big, K, "left").withColumn("part", part)
     return (rows.groupBy(*K, "part")
             .agg(F.collect_list(F.struct(*columns)).alias("records")))
 
