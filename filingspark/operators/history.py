@@ -13,12 +13,6 @@ from filingspark.schemas import FILER_ATTRIBUTES
 K = ["year", "period", "filerid"]
 
 
-def file_order() -> F.Column:
-    """Order of filer rows: year and period as numbers, then file and line."""
-    return F.struct(numeric_order("year"), numeric_order("period"), "source_file", "line_no",
-                    "year", "period")
-
-
 def amended_latest(filer: DataFrame) -> DataFrame:
     """Per filer and period: row counts and the row standing after amendments
     (the last in file order)."""

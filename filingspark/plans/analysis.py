@@ -16,7 +16,6 @@ from filingspark.operators.codes import code_names
 from filingspark.plans import annual, cover
 from filingspark.plans.inputs import accepted, complete
 from filingspark.session import work_dir
-from filingspark.sources.sinks import read_stored, write_table
 from filingspark.sources.tables import read_table
 from filingspark.schemas import FILER_ATTRIBUTES
 

@@ -13,7 +13,7 @@ from filingspark.operators.files import file_inventory as inventory_of
 from filingspark.operators.joins import small_side
 from filingspark.operators.periods import pending_groups
 from filingspark.plans.inputs import accepted
-from filingspark.schemas import AMOUNT_COLUMNS, EXPORT_TABLES, raw_schema, typed_schema
+from filingspark.schemas import EXPORT_TABLES, raw_schema, typed_schema
 from filingspark.session import work_dir
 from filingspark.sources.exports import rejected_rows, status_counts, typed_rows
 from filingspark.sources.sinks import read_stored, store, write_table

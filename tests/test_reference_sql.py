@@ -1,6 +1,5 @@
 """Every job with a reference statement returns the statement's rows."""
 
-import os
 import pytest
 
 from filingspark.plans.sql import reference_names, reference_sql
