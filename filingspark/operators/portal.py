@@ -51,9 +51,16 @@ def file_manifest(links: DataFrame, files: DataFrame) -> DataFrame:
                     F.concat_ws("/", "year", "period", "filename").alias("dest")))
 
 
+def form_encode(c: str) -> F.Column:
+    """Query-string encoding of text: letters, digits and '_.-~' kept, space
+    as '+', everything else as %XX of its UTF-8 bytes."""
+    encoded = F.url_encode(F.col(c))
+    return F.replace(F.replace(encoded, F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
+
+
 def filer_requests(filer_ids: DataFrame) -> DataFrame:
     """Distinct filer ids with their summary page URL and destination file."""
     ids = filer_ids.select("filerid").filter(has_filer_id("filerid")).distinct()
     return ids.select("filerid",
-                      F.concat(F.lit(SUMMARY_URL), F.url_encode("filerid")).alias("url"),
+                      F.concat(F.lit(SUMMARY_URL), form_encode("filerid")).alias("url"),
                       F.concat(F.lit("cfo/"), "filerid", F.lit(".html")).alias("dest"))

@@ -47,6 +47,7 @@ def test_manifest_and_refresh(spark):
 
 
 def test_request_list_keeps_ids_exactly(spark):
-    ids = spark.createDataFrame([("007",), ("007",), ("",), (None,), (" 7",)], "filerid string")
+    ids = spark.createDataFrame([("007",), ("007",), ("",), (None,), (" 7",), ("a*~/é",)], "filerid string")
     got = sorted(tuple(r) for r in PT.filer_requests(ids).collect())
-    assert got == [(" 7", PT.SUMMARY_URL + "+7", "cfo/ 7.html"), ("007", PT.SUMMARY_URL + "007", "cfo/007.html")]
+    assert got == [(" 7", PT.SUMMARY_URL + "+7", "cfo/ 7.html"), ("007", PT.SUMMARY_URL + "007", "cfo/007.html"),
+                   ("a*~/é", PT.SUMMARY_URL + "a%2A~%2F%C3%A9", "cfo/a*~/é.html")]
