@@ -15,7 +15,7 @@ from filingspark.operators.periods import pending_groups
 from filingspark.plans.inputs import accepted
 from filingspark.schemas import EXPORT_TABLES, raw_schema, typed_schema
 from filingspark.session import work_dir
-from filingspark.sources.exports import rejected_rows, status_counts, typed_rows
+from filingspark.sources.exports import rejected_rows, typed_rows
 from filingspark.sources.sinks import read_stored, store, write_table
 from filingspark.sources.tables import read_exports, read_table
 
@@ -62,31 +62,34 @@ def ingest_filing_exports(spark: SparkSession, root: str, out: str | None = None
                           force: bool = False) -> DataFrame:
     """Type, quarantine and store the five export tables by year and period.
 
-    For each filing type, the periods not yet recorded in ``out/_ingested``
-    (all periods under ``force``) are written: accepted rows to
-    ``out/<type>`` and rejected rows to ``out/quarantine``, both by dynamic
-    partition overwrite, and only then their counts to ``out/_ingested``.  A
-    run stopped half-way rebuilds the unrecorded periods on restart, which
-    replaces their partitions instead of appending twice.  Returns accepted,
-    rejected and dropped counts per filing type, year and period.
+    The (filing type, year, period) groups not yet recorded in
+    ``out/_ingested`` (all groups under ``force``) are written: accepted rows
+    to ``out/<type>`` and rejected rows to ``out/quarantine``, both by
+    dynamic partition overwrite, and only then their counts to
+    ``out/_ingested``.  A run stopped half-way rebuilds the unrecorded
+    groups on restart, which replaces their partitions instead of appending
+    twice.  Returns accepted, rejected and dropped counts per filing type,
+    year and period.
     """
     out = out or work_dir(spark, "ingest_filing_exports")
     ledger = f"{out}/_ingested"
-    for kind, table in EXPORT_TABLES.items():
-        raw = spark.read.schema(raw_schema(kind)).parquet(f"{root.rstrip('/')}/{table}.parquet")
-        counts = status_counts(raw, kind)
-        if not force and _exists(spark, ledger):
-            built = read_stored(spark, ledger, COUNTS_SCHEMA)
-            counts = counts.join(built.select(*GROUP), GROUP, "left_anti")
-        counts = store(counts, f"{out}/_staging/{kind}")
-        todo = small_side(counts.select("year", "period").distinct())
-        rows = raw.join(todo, ["year", "period"], "left_semi")
+    raw = {kind: spark.read.schema(raw_schema(kind)).parquet(f"{root.rstrip('/')}/{table}.parquet")
+           for kind, table in EXPORT_TABLES.items()}
+    counts = X.ingest_counts(raw)
+    if not force and _exists(spark, ledger):
+        counts = counts.join(read_stored(spark, ledger, COUNTS_SCHEMA).select(*GROUP), GROUP, "left_anti")
+    counts = store(counts, f"{out}/_staging/counts", balance=False)
+    rejects = []
+    for kind, rows in raw.items():
+        todo = small_side(counts.filter(F.col("filing_type") == kind).select("year", "period"))
+        rows = rows.join(todo, ["year", "period"], "left_semi")
         write_table(typed_rows(rows, kind), f"{out}/{kind}", ["year", "period"])
-        rejects = (rejected_rows(rows, kind)
-                   .withColumn("reason", F.concat(F.lit("invalid amount in "), F.col("bad_column"))))
-        write_table(rejects.select(*QUARANTINE_SCHEMA.fieldNames()), f"{out}/quarantine",
-                    ["filing_type", "year", "period"])
-        write_table(counts, ledger, GROUP)
+        rejects.append(rejected_rows(rows, kind))
+    quarantine = (reduce(DataFrame.unionByName, rejects)
+                  .withColumn("reason", F.concat(F.lit("invalid amount in "), F.col("bad_column"))))
+    write_table(quarantine.select(*QUARANTINE_SCHEMA.fieldNames()), f"{out}/quarantine",
+                ["filing_type", "year", "period"])
+    write_table(counts, ledger, GROUP, balance=False)
     return read_stored(spark, ledger, COUNTS_SCHEMA)
 
 
