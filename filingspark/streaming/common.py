@@ -19,11 +19,11 @@ def export_stream(spark: SparkSession, landing: str, kind: str,
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
-                fmt: str = "parquet") -> None:
+                fmt: str = "parquet", balance: bool = True) -> None:
     """Write one micro-batch's rows under ``batch_id``, replacing any rows an
     earlier attempt of the same batch wrote."""
     tagged = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    write_table(tagged, path, (partition_by or []) + ["batch_id"], fmt=fmt)
+    write_table(tagged, path, (partition_by or []) + ["batch_id"], fmt=fmt, balance=balance)
 
 
 def start_catching_up(writer, checkpoint: str):

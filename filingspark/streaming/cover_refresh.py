@@ -18,8 +18,8 @@ REFRESH_COLUMNS = ["year", "period", "filerid", "amt_brought_fwd", "ending_cash_
 
 WIDE = sorted({c for cols in COVER_INPUTS.values() for c in cols} - {"year", "period"})
 ROWS_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in WIDE]
-    + [T.StructField(c, T.StringType()) for c in ["filing_type", "year", "period"]]
+    [T.StructField(c, T.StringType()) for c in ["filing_type"] + WIDE]
+    + [T.StructField(c, T.StringType()) for c in ["year", "period"]]
     + [T.StructField("batch_id", T.LongType())])
 
 
@@ -34,7 +34,7 @@ def _refresh_batch(out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        write_batch(batch, f"{out}/rows", batch_id, ["filing_type", "year", "period"])
+        write_batch(batch, f"{out}/rows", batch_id, ["year", "period"], balance=False)
         touched = batch.select("year", "period").distinct()
         raw = _stored(spark, out, touched)
         write_table(cover_from_raw(raw).select(*REFRESH_COLUMNS), f"{out}/cover", ["year", "period"])
