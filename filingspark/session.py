@@ -36,18 +36,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the running session (``SparkContext.setCheckpointDir`` or
-    ``spark.checkpoint.dir``); jobs never invent a machine-local folder.
+    ``spark.checkpoint.dir``).  When neither is set, a ``_checkpoints``
+    folder below the session's warehouse folder (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used and set on the context.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "No checkpoint folder is configured: set spark.checkpoint.dir "
-            "to a folder shared by the cluster")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = f"{warehouse.rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(configured)
+        path = sc.getCheckpointDir()
     return path
 
 
