@@ -26,9 +26,14 @@ def summary_cells(spark: SparkSession, root: str) -> DataFrame:
     return A.summary_cells(_parsed(spark, root))
 
 
-def summary_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Pages and filer-years that cannot be summarised, with the reason."""
-    parsed = _parsed(spark, root)
+def summary_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Pages and filer-years that cannot be summarised, with the reason.
+
+    The parsed pages feed both the page and the filer-year checks, so they
+    are stored once under ``out`` rather than parsed twice.
+    """
+    out = out or work_dir(spark, "summary_rejects")
+    parsed = store(_parsed(spark, root), f"{out}/parsed_pages")
     return A.page_rejects(parsed).unionByName(
         A.year_rejects(A.summary_cells(parsed), _regular(spark, root)))
 
