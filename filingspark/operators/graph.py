@@ -1,12 +1,14 @@
-"""Connected components by iterative min-label propagation.
-
-Each round joins every edge with its neighbour's label and keeps, per
-vertex, the least label seen; rounds repeat until no label changes (a
-number of rounds bounded by the graph's diameter).  Each round's labels are
-checkpointed to the shared checkpoint folder, so the lineage stays one
-round long and a lost executor re-reads the last round instead of
-recomputing all of them.  Hub vertices with many edges are absorbed by the
-map-side partial ``min`` and by AQE's skew-join splitting.
+"""Connected components by alternating large-star and small-star rounds.
+
+Every vertex gets an orderable key: labelled vertices first, ordered by
+label, then relay vertices (null label).  A large-star round links every
+vertex to the least key in its larger neighbours' neighbourhoods; a
+small-star round links every vertex and its smaller neighbours to the least
+of them.  Alternating the two turns each component into a star around its
+least key in a number of rounds logarithmic in the component size (not its
+diameter), with every round a group-by and a join over the edge list, never
+a list of all pairs in a component.  Each round's edges are checkpointed to
+the shared checkpoint folder, so the lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -17,8 +19,30 @@ from pyspark.sql import functions as F
 from filingspark.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Least reachable label of every vertex.
+def _undirected(edges: DataFrame) -> DataFrame:
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return both.filter(F.col("a") != F.col("b")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    low = e.groupBy("a").agg(F.min("b").alias("_m"))
+    m = F.least(F.col("a"), F.col("_m"))
+    out = (e.join(low, "a").filter(F.col("b") > F.col("a"))
+           .select(F.col("b").alias("a"), m.alias("b")))
+    return _undirected(out)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    smaller = e.filter(F.col("b") < F.col("a"))
+    low = smaller.groupBy("a").agg(F.min("b").alias("_m"))
+    spokes = smaller.join(low, "a").select(F.col("b").alias("a"), F.col("_m").alias("b"))
+    hubs = low.select("a", F.col("_m").alias("b"))
+    kept = e.join(low.select("a"), "a", "left_anti").filter(F.col("b") > F.col("a"))
+    return _undirected(spokes.unionByName(hubs).unionByName(kept))
+
+
+def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Least label of every vertex's component.
 
     ``edges`` has columns ``(src, dst)`` and is taken as undirected;
     ``labels`` has ``(vertex, label)`` for every vertex, with a null label
@@ -26,21 +50,23 @@ def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int =
     Returns ``(vertex, label)``.
     """
     checkpoint_dir(labels.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst"))
-            .distinct())
-    both = both.checkpoint()
-    state = labels.select("vertex", "label").checkpoint()
+    keyed = labels.select("vertex", F.struct(F.col("label").isNull().alias("relay"), F.col("label"),
+                                             F.to_json(F.struct("vertex")).alias("id")).alias("key"))
+    keys = keyed.select(F.col("vertex").alias("_v"), "key")
+    e = (edges.join(keys.withColumnRenamed("key", "a"), edges["src"] == keys["_v"]).drop("_v")
+         .join(keys.withColumnRenamed("key", "b"), F.col("dst") == F.col("_v")).select("a", "b"))
+    e = _undirected(e).checkpoint()
+    size = e.count()
     for _ in range(max_rounds):
-        heard = (both.join(state.select(F.col("vertex").alias("dst"), F.col("label").alias("_heard")),
-                           "dst")
-                 .groupBy("src").agg(F.min("_heard").alias("_heard")))
-        nxt = (state.join(heard.withColumnRenamed("src", "vertex"), "vertex", "left")
-               .select("vertex", F.least("label", "_heard").alias("_new"), "label"))
-        nxt = nxt.select("vertex", F.col("_new").alias("label"),
-                         (~F.col("_new").eqNullSafe(F.col("label"))).alias("_changed")).checkpoint()
-        state = nxt.select("vertex", "label")
-        if nxt.filter("_changed").limit(1).count() == 0:
-            return state
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0
+        e, size = nxt, nxt_size
+        if same:
+            break
+    else:
+        raise RuntimeError(f"components still changing after {max_rounds} rounds")
+    root = e.groupBy("a").agg(F.min("b").alias("_m")).select(
+        F.col("a").alias("key"), F.least(F.col("a"), F.col("_m")).alias("_root"))
+    return (keyed.join(root, "key", "left")
+            .select("vertex", F.coalesce(F.col("_root"), F.col("key")).getField("label").alias("label")))
