@@ -54,10 +54,11 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: i
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids): ``start`` counts the ids of all documents before this one.
 
-    Only the narrow columns are read to add up the files; filters on doc_id reach the ORC scan.
+    Only the narrow columns are read to add up the files, which gives one row for each file and so
+    may be broadcast; filters on doc_id reach the ORC scan.
     """
     rows = spark.read.schema("doc_id long, part int, before long, n_tokens long, ids array<int>").orc(path)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("part").agg(F.sum("n_tokens").alias("_n")).select(
         "part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
-    return rows.join(files, "part").select("doc_id", (F.col("_earlier") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(files), "part").select("doc_id", (F.col("_earlier") + F.col("before")).alias("start"), "n_tokens", "ids")
