@@ -30,6 +30,8 @@ SPACE, NEWLINE = 0x20, 0x0A
 _SOLID = np.zeros(256, bool)
 _SOLID[0x21:0x7F] = True
 _SOLID[0xC3:0xE0] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 _MARK = np.zeros(256, bool)
@@ -126,30 +128,37 @@ def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 class PieceCodes:
     """Applies ``encode`` (texts to lists of ids) once to each distinct piece and remembers the ids.
 
-    At most ``limit`` pieces are remembered; then the memory starts anew, which costs time only.
+    About ``limit`` pieces are remembered.  When half of that is reached, pieces that aren't met
+    again while the next half fills are forgotten, which costs time only.  Set ``fold_case`` if A-Z
+    get the same ids as a-z.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 600_000):
-        self._encode, self._limit, self._known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], fold_case: bool = False, limit: int = 700_000):
+        self._encode, self._fold_case, self._limit = encode, fold_case, limit
+        self._known: dict[int, bytes] = {}
+        self._older: dict[int, bytes] = {}
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as uint32, and the n + 1 offsets of each text's ids."""
+        if self._fold_case:
+            data = LOWER[data]
         starts = piece_starts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         codes, distinct, first = numbered(piece_hashes(data, starts))
-        if len(self._known) + len(distinct) > self._limit:
-            self._known.clear()
+        if len(self._known) > self._limit // 2:
+            self._known, self._older = {}, self._known
         keys = distinct.tolist()
-        missing = [i for i, key in enumerate(keys) if key not in self._known]
+        found = [self._known.get(key) or self._older.get(key) for key in keys]
+        missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
             low = starts[first[missing]]
             high = np.append(starts, len(data))[first[missing] + 1]
             raw = data.tobytes()
             texts = [raw[a:b].decode("utf-8") for a, b in zip(low.tolist(), high.tolist())]
             for i, ids in zip(missing, self._encode(texts), strict=True):
-                self._known[keys[i]] = array("I", ids).tobytes()
-        found = [self._known[key] for key in keys]
+                found[i] = array("I", ids).tobytes()
+        self._known.update(zip(keys, found))
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         each = sizes[codes]
         ids = gathered(np.frombuffer(b"".join(found), np.uint32), (np.cumsum(sizes) - sizes)[codes], each)

@@ -34,7 +34,8 @@ def library_codes(definition: bytes) -> PieceCodes:
 
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
-    return PieceCodes(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    folds = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("AZ") == "az"
+    return PieceCodes(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], folds)
 
 
 def ended(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
