@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingspark.llm import byte_bpe, packing, sharding, token_counts, token_store
+from filingspark.llm import byte_bpe, near_texts, packing, sharding, token_counts, token_store
 from filingspark.llm.tokens import tokenizer_file
 from filingspark.session import work_dir
 
@@ -64,3 +64,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count every document's tokens under a unigram vocabulary."""
     return token_counts.count_tokens(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def text_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose five-word shingles are at least 75 % the same."""
+    return near_texts.near_text_components(table(spark, root, "documents"))
