@@ -8,8 +8,9 @@ are skipped and only looked up when the agreements of a pair are counted.  Pairs
 agreements are confirmed on their full sets.
 
 Equal sets are handled as one.  In a group of near copies most pairs say nothing new, so every text
-is first compared with one pivot of the lists it is in; afterwards only pairs that are still in
-different components are formed, and all of those are.
+is first compared with the most similar of a few pivots that stand for the lists it is in.  Afterwards only
+pairs that are still in different components are formed, each at the first value they share, and
+all of those are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingspark.llm.links import components
@@ -26,11 +27,12 @@ from filingspark.llm.pieces import LOWER, mixed, piece_hashes, text_buffer, text
 from filingspark.operators.joins import small_side
 from filingspark.session import work_dir
 
-COORDINATES = 64
-# Texts of similarity 0.75 agree in 48 coordinates on average; 99.99 % of them in at least 34.
-MATCHES = 34
+COORDINATES = 128
+# Texts of similarity 0.75 agree in 96 coordinates on average; 99.98 % of them in at least 78.
+MATCHES = 78
 SHINGLE_WORDS = 5
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
+PIVOTS = 8
 # Ids up to this number may be broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -104,6 +106,36 @@ def _postings(signatures: DataFrame) -> DataFrame:
     return rare.where(F.size("keys") >= MATCHES).select("doc_id", F.explode(kept).alias("k")).select("doc_id", "k.key")
 
 
+def _agreement(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
+
+
+def _pivot_pairs(members: DataFrame, signatures: DataFrame, turn: int) -> DataFrame:
+    """(a, b): every text with the pivot, of another component, that agrees with it most."""
+    draw = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "doc_id"), "doc_id")
+    pivots = (members.withColumn("_n", F.row_number().over(draw)).where(F.col("_n") <= PIVOTS)
+              .groupBy("key").agg(F.collect_list(F.struct("doc_id", "component")).alias("pivots")))
+    met = (members.join(pivots, "key").groupBy("doc_id", "component")
+           .agg(F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots"))
+           .select(F.col("doc_id").alias("a"), "component", F.explode("pivots").alias("p"))
+           .where(F.col("component") != F.col("p.component")).select("a", F.col("p.doc_id").alias("b")))
+    both = met.join(signatures.toDF("b", "_b"), "b").join(signatures.toDF("a", "_a"), "a")
+    best = both.select("a", F.struct(_agreement("_a", "_b").alias("n"), "b").alias("best")).groupBy("a").agg(F.max("best").alias("best"))
+    return best.where(F.col("best.n") >= MATCHES).select("a", "best.b")
+
+
+def _open_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """(a, b): all pairs of different components that share a list and agree often enough."""
+    several = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    still = members.join(several.select("key"), "key", "left_semi")
+    keys = still.groupBy("doc_id").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    side = still.join(keys, "doc_id").join(signatures, "doc_id").select("key", "component", "doc_id", "keys", "signature")
+    a, b = (side.toDF("key", *(f"{c}_{x}" for c in ("component", "doc_id", "keys", "signature"))) for x in "ab")
+    return a.join(b, (a["key"] == b["key"]) & (F.col("component_a") < F.col("component_b")) & (
+        F.element_at(F.array_intersect("keys_a", "keys_b"), 1) == a["key"]) & (_agreement("signature_a", "signature_b") >= MATCHES)).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+
+
 def near_text_components(documents: DataFrame, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id, text).
 
@@ -132,12 +164,6 @@ def near_text_components(documents: DataFrame, percent: int = 75) -> DataFrame:
     sets = stored(texts.join(small_side(signatures.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
 
-    def matching(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose signatures agree often enough."""
-        both = (pairs.join(signatures.toDF("a", "_a"), "a").join(signatures.toDF("b", "_b"), "b"))
-        agree = F.aggregate(F.zip_with("_a", "_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-        return both.where(agree >= MATCHES).select("a", "b")
-
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full sets are similar enough."""
         both = pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
@@ -146,19 +172,7 @@ def near_text_components(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     links, found, members = None, None, postings.withColumn("component", F.col("doc_id"))
     for turn in range(PIVOT_ROUNDS + 1):
-        lists = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
-                                           F.min(F.struct(F.xxhash64(F.lit(turn), "doc_id").alias("h"), "doc_id", "component")).alias("pivot"))
-        open_lists = lists.where("_low < _high").select("key", F.col("pivot.doc_id").alias("b"), F.col("pivot.component").alias("_pivot"))
-        if turn < PIVOT_ROUNDS:
-            met = members.join(open_lists, "key").where("component != _pivot").select(F.col("doc_id").alias("a"), "b")
-            pairs = matching(met.distinct()).groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(turn), "b")).alias("b"))
-        else:
-            still = members.join(open_lists.select("key"), "key", "left_semi")
-            sides = still.select("key", "component").distinct()
-            apart = sides.toDF("key", "_a").join(sides.toDF("key", "_b"), "key").where("_a < _b")
-            met = (apart.join(still.toDF("a", "key", "_a"), ["key", "_a"])
-                   .join(still.toDF("b", "key", "_b"), ["key", "_b"]).select("a", "b"))
-            pairs = matching(met.distinct())
+        pairs = _pivot_pairs(members, signatures, turn) if turn < PIVOT_ROUNDS else _open_pairs(members, signatures)
         new = stored(confirmed(pairs), f"links_{turn}")
         links = new if links is None else links.unionByName(new)
         found = stored(components(links), f"components_{turn}")
