@@ -43,12 +43,8 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted 64-bit hashes.
-
-    A-Z are lower-cased; words are separated by ASCII white space.  A text with fewer than ``words``
-    words has its whole sequence as one shingle, one without words has none.
-    """
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in lower-cased A-Z, split at ASCII white space, and the offsets of each text's words."""
     data = LOWER[data]
     blank = _BLANK[data]
     begins = ~blank
@@ -56,8 +52,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE_WOR
     inner = offsets[:-1][np.diff(offsets) > 0]
     begins[inner] = ~blank[inner]
     starts = np.flatnonzero(begins)
-    hashes = piece_hashes(data, starts, _BLANK)
-    at = np.searchsorted(starts, offsets)
+    return piece_hashes(data, starts, _BLANK), np.searchsorted(starts, offsets)
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """Each text's distinct shingles as sorted 64-bit hashes.
+
+    A text with fewer than ``words`` words has its whole sequence as one shingle, one without words
+    has none.
+    """
+    hashes, at = word_hashes(data, offsets)
     n = np.diff(at)
     end, first, place = np.repeat(at[1:], n), np.repeat(at[:-1], n), np.arange(len(hashes))
     padded = np.concatenate((hashes, np.zeros(words, np.uint64)))

@@ -6,16 +6,18 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingspark.llm import byte_bpe, near_texts, packing, sharding, token_counts, token_store
+from filingspark.llm import (byte_bpe, languages, near_texts, near_vectors, packing, quality, sharding, token_counts,
+                             token_store, top_products)
 from filingspark.llm.tokens import tokenizer_file
 from filingspark.session import work_dir
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 SHARDS = 40
+GOOD_SCORE = 0.3
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,3 +71,31 @@ def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def text_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose five-word shingles are at least 75 % the same."""
     return near_texts.near_text_components(table(spark, root, "documents"))
+
+
+def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group all embeddings of equal label whose cosine is at least 0.93."""
+    return near_vectors.near_vector_components(table(spark, root, "embeddings"), 0.93)
+
+
+def largest_products(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product."""
+    return top_products.top_products(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5, 256)
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language from its words, having learnt from two thirds of the documents."""
+    documents = table(spark, root, "documents")
+    known = documents.where(~_held_out(3, 1)).select("doc_id", F.col("lang").alias("label"))
+    return languages.languages(documents, known).select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's quality, having learnt from four fifths of the labels."""
+    known = table(spark, root, "labels").where(~_held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    scored = quality.quality_scores(table(spark, root, "documents"), known)
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
