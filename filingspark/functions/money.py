@@ -11,7 +11,7 @@ from filingspark.schemas import MONEY
 
 # Amount text accepted as money: optional minus, digits, and optionally a
 # point followed by one or two digits; nothing else.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c: str | Column) -> Column:

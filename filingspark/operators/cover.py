@@ -44,8 +44,8 @@ def gate(df: DataFrame, periods: DataFrame | None) -> DataFrame:
 
     ``periods`` is an aggregate with one row per reporting period; AQE
     measures it once materialised and broadcasts it when it is small,
-    falling back to a shuffle join otherwise, so the filter costs no extra
-    pass over the data.
+    falling back to a shuffle join otherwise.  ``df`` should be aggregated
+    already, so that such a join never moves raw rows by their few periods.
     """
     if periods is None:
         return df
@@ -128,42 +128,38 @@ def cover_page(filer: DataFrame, contrib: DataFrame, receipt: DataFrame,
 
     Inputs are accepted typed rows; ``periods`` holds the complete periods.
     """
-    stacked = gate(stacked_measures(filer, contrib, receipt, expense), periods)
-    return per_filer_row(with_boxes(key_totals(stacked))).select(*COVER_COLUMNS)
+    totals = gate(key_totals(stacked_measures(filer, contrib, receipt, expense)), periods)
+    return per_filer_row(with_boxes(totals)).select(*COVER_COLUMNS)
 
 
 def brought_forward(filer: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Item A per key with at least one filer row."""
-    return (gate(filer, periods).groupBy(*K)
-            .agg(money_sum("beginning").alias("amt_brought_fwd")))
+    return gate(filer.groupBy(*K).agg(money_sum("beginning").alias("amt_brought_fwd")), periods)
 
 
 def small_contributions(filer: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Box 1 per key with at least one filer row."""
-    return (gate(filer, periods).groupBy(*K)
-            .agg(money_sum("monetary").alias("under_50")))
+    return gate(filer.groupBy(*K).agg(money_sum("monetary").alias("under_50")), periods)
 
 
 def other_receipts(receipt: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Box 4 per key with at least one receipt row."""
-    return (gate(receipt, periods).groupBy(*K)
-            .agg(money_sum("recamt").alias("other_rcpt")))
+    return gate(receipt.groupBy(*K).agg(money_sum("recamt").alias("other_rcpt")), periods)
 
 
 def expenditures(expense: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Item D per key with at least one expense row."""
-    return (gate(expense, periods).groupBy(*K)
-            .agg(money_sum("expamt").alias("total_exp")))
+    return gate(expense.groupBy(*K).agg(money_sum("expamt").alias("total_exp")), periods)
 
 
 def section_totals(contrib: DataFrame, periods: DataFrame | None = None,
                    sections: list[str] | None = None) -> DataFrame:
     """Sum of all three amount slots per key and exactly-matching section."""
     sections = sections or ["IA", "IB", "IC", "ID"]
-    return (gate(contrib, periods)
-            .filter(F.col("section").isin(sections))
-            .groupBy(*K, "section")
-            .agg(money_sum(null_sum("contamt1", "contamt2", "contamt3")).alias("total")))
+    totals = (contrib.filter(F.col("section").isin(sections))
+              .groupBy(*K, "section")
+              .agg(money_sum(null_sum("contamt1", "contamt2", "contamt3")).alias("total")))
+    return gate(totals, periods)
 
 
 def band_subtotals(contrib: DataFrame, periods: DataFrame | None = None) -> DataFrame:

@@ -21,10 +21,18 @@ K = ["year", "period", "filerid"]
 MAX_RECORDS_PER_DOCUMENT = 100_000
 
 
+# Times in JSON keep their microseconds.
+TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def fingerprint(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Order-independent summary of each group's rows: count and two hash sums."""
-    h1 = F.xxhash64(*columns).cast("decimal(38,0)")
-    h2 = F.hash(*columns).cast("decimal(38,0)")
+    """Order-independent summary of each group's rows: count and two hash sums.
+
+    Hashes skip nulls, so the places of nulls are hashed along with the values.
+    """
+    seen = [*columns, *(F.col(c).isNull() for c in columns)]
+    h1 = F.xxhash64(*seen).cast("decimal(38,0)")
+    h2 = F.hash(*seen).cast("decimal(38,0)")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"),
                                  F.sum(h2).alias("h2"))
 

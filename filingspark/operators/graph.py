@@ -37,11 +37,10 @@ def _small_star(e: DataFrame) -> DataFrame:
     low = smaller.groupBy("a").agg(F.min("b").alias("_m"))
     spokes = smaller.join(low, "a").select(F.col("b").alias("a"), F.col("_m").alias("b"))
     hubs = low.select("a", F.col("_m").alias("b"))
-    kept = e.join(low.select("a"), "a", "left_anti").filter(F.col("b") > F.col("a"))
-    return _undirected(spokes.unionByName(hubs).unionByName(kept))
+    return _undirected(spokes.unionByName(hubs))
 
 
-def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Least label of every vertex's component.
 
     ``edges`` has columns ``(src, dst)`` and is taken as undirected;
@@ -57,15 +56,12 @@ def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int =
          .join(keys.withColumnRenamed("key", "b"), F.col("dst") == F.col("_v")).select("a", "b"))
     e = _undirected(e).checkpoint()
     size = e.count()
-    for _ in range(max_rounds):
+    same = False
+    while not same:
         nxt = _small_star(_large_star(e)).checkpoint()
         nxt_size = nxt.count()
         same = nxt_size == size and nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0
         e, size = nxt, nxt_size
-        if same:
-            break
-    else:
-        raise RuntimeError(f"components still changing after {max_rounds} rounds")
     root = e.groupBy("a").agg(F.min("b").alias("_m")).select(
         F.col("a").alias("key"), F.least(F.col("a"), F.col("_m")).alias("_root"))
     return (keyed.join(root, "key", "left")

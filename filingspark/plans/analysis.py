@@ -142,9 +142,8 @@ def filer_directory_upsert(spark: SparkSession, root: str, out: str | None = Non
 def balance_continuity(spark: SparkSession, root: str) -> DataFrame:
     """Amount brought forward against the previous report's ending balance."""
     t = cover._inputs(spark, root)
-    stacked = C.gate(C.stacked_measures(t["filer"], t["contrib"], t["receipt"], t["expense"]),
-                     complete(spark, root))
-    per_key = C.with_boxes(C.key_totals(stacked)).filter(F.col("n_filer") > 0)
+    totals = C.key_totals(C.stacked_measures(t["filer"], t["contrib"], t["receipt"], t["expense"]))
+    per_key = C.with_boxes(C.gate(totals, complete(spark, root))).filter(F.col("n_filer") > 0)
     from pyspark.sql import Window
     w = Window.partitionBy("filerid").orderBy(numeric_order("year"), numeric_order("period"),
                                               "year", "period")

@@ -69,7 +69,7 @@ def write_annual_csv(rows: DataFrame, path: str) -> None:
     The annual summary has one row per filer and year, so a year's rows fit
     one writer task.
     """
-    write_table(rows.repartition("year"), path, ["year"], fmt="csv", balance=False, header="true")
+    write_table(rows.repartition("year"), path, ["year"], fmt="csv", balance=False, header="true", escape='"')
 
 
 def annual_summary_enriched(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def annual_table_violations(spark: SparkSession, root: str, out: str | None = No
     table = store(A.warehouse_names(_enriched(spark, root)), f"{out}/annual_named")
     broken = store(A.violations(table), f"{out}/violations")
     valid = table.join(broken.select("filer_id", "year").distinct(), ["filer_id", "year"], "left_anti")
-    valid.write.mode("overwrite").parquet(f"{out}/annual_table")
+    A.typed_annual(valid).write.mode("overwrite").parquet(f"{out}/annual_table")
     return broken
 
 

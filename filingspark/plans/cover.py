@@ -60,12 +60,11 @@ def cover_page_report(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or work_dir(spark, "cover_page_report")
     raw = required_raw(spark, root)
-    write_table(P.missing_filings(raw), f"{out}/missing_filings", ["year", "period"])
+    write_table(P.missing_filings(raw), f"{out}/missing_filings", ["year", "period"], whole=True)
     periods = P.complete_periods(raw)
     t = _inputs(spark, root)
-    stacked = C.gate(C.stacked_measures(t["filer"], t["contrib"], t["receipt"], t["expense"]),
-                     periods)
-    totals = store(C.with_boxes(C.key_totals(stacked)), f"{out}/key_totals", ["year", "period"])
+    per_key = C.key_totals(C.stacked_measures(t["filer"], t["contrib"], t["receipt"], t["expense"]))
+    totals = store(C.with_boxes(C.gate(per_key, periods)), f"{out}/key_totals", ["year", "period"])
     for name, table in C.report_tables(totals).items():
         write_table(table, f"{out}/report/{name}", ["year", "period"], balance=False)
     return C.per_filer_row(totals).select(*C.COVER_COLUMNS)

@@ -25,8 +25,8 @@ def filer_json_documents(spark: SparkSession, root: str, out: str | None = None)
         typed = accepted(spark, root, kind)
         path = f"{out}/{kind}"
         write_table(D.record_documents(typed), path, ["year", "period"], fmt="json",
-                    ignoreNullFields="false")
-        docs = spark.read.schema(D.documents_schema(typed)).json(path)
+                    ignoreNullFields="false", **D.TIMES)
+        docs = spark.read.schema(D.documents_schema(typed)).options(**D.TIMES).json(path)
         flags = D.roundtrip_flags(typed, D.read_record_documents(docs), D.K, typed.columns)
         parts.append(flags.select(F.lit(kind).alias("filing_type"), "year", "period", "filerid",
                                   F.col("n").alias("n_records"), "roundtrip_equal"))

@@ -105,7 +105,7 @@ def rejected_records(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or work_dir(spark, "rejected_records")
     rejects = X.rejected_records(read_exports(spark, root))
-    return store(rejects, f"{out}/quarantine", ["filing_type"])
+    return store(rejects, f"{out}/quarantine", ["filing_type"], whole=True)
 
 
 def debt_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,11 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
         "param", "source", "track", "wbr"}
 
 
+# An end tag closes nothing beyond the nearest of these elements: a stray one stays within its cell.
+END_TAG_REACH = {"table": set(), "thead": {"table"}, "tbody": {"table"}, "tfoot": {"table"}, "tr": {"table"},
+                 "td": {"tr", "table"}, "th": {"tr", "table"}}
+
+
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -43,15 +48,13 @@ class Node:
 
 def _ordered_text(node: Node) -> str:
     out: list[str] = []
-
-    def walk(n: Node) -> None:
-        for child in n.children:
-            if isinstance(child, Node):
-                walk(child)
-            else:
-                out.append(child)
-
-    walk(node)
+    stack: list = [node]
+    while stack:
+        part = stack.pop()
+        if isinstance(part, Node):
+            stack.extend(reversed(part.children))
+        else:
+            out.append(part)
     return "".join(out)
 
 
@@ -88,7 +91,7 @@ class _Builder(HTMLParser):
     def handle_endtag(self, tag):
         if tag in VOID:
             return
-        self._close_to({tag}, set())
+        self._close_to({tag}, END_TAG_REACH.get(tag, {"td", "th", "table"}))
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -158,18 +161,14 @@ def anchors(html: str | None):
     """Every anchor of a page with its text, href, onclick and enclosing
     context: ``(text, href, onclick, in_list_text, in_list_subtitle,
     in_outer_table)``."""
-    root = parse(html)
     out = []
-
-    def walk(node: Node, list_text: bool, subtitle: bool, outer: bool) -> None:
-        for child in node.elements():
-            lt = list_text or (child.tag == "td" and child.has_class("listText"))
-            st = subtitle or (child.tag == "span" and child.has_class("listSubtitle"))
-            ot = outer or child.attrs.get("id") == "outerTable"
-            if child.tag == "a":
-                out.append((child.text(), child.attrs.get("href"), child.attrs.get("onclick"),
-                            lt, st, ot))
-            walk(child, lt, st, ot)
-
-    walk(root, False, False, False)
+    stack = [(parse(html), False, False, False)]
+    while stack:
+        node, list_text, subtitle, outer = stack.pop()
+        if node.tag == "a":
+            out.append((node.text(), node.attrs.get("href"), node.attrs.get("onclick"), list_text, subtitle, outer))
+        list_text = list_text or (node.tag == "td" and node.has_class("listText"))
+        subtitle = subtitle or (outer and node.tag == "span" and node.has_class("listSubtitle"))
+        outer = outer or node.attrs.get("id") == "outerTable"
+        stack.extend((child, list_text, subtitle, outer) for child in reversed(node.elements()))
     return out

@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet", balance: bool = True, **options: str) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions it holds.
+                fmt: str = "parquet", balance: bool = True, whole: bool = False, **options: str) -> None:
+    """Write ``df`` to ``path``, replacing only the partitions it holds, or the ``whole`` table.
 
     With partition columns the write runs in dynamic overwrite mode, so a
     rebuild of some periods leaves the other periods' files untouched and a
@@ -24,7 +24,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "static" if whole else "dynamic")
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)
@@ -40,11 +41,11 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def store(df: DataFrame, path: str, partition_by: list[str] | None = None,
-          balance: bool = True) -> DataFrame:
+          balance: bool = True, whole: bool = False) -> DataFrame:
     """Write ``df`` as Parquet and return the stored copy.
 
     The returned frame reads the written files, which cuts the lineage: a
     lost executor later re-reads files instead of recomputing the plan.
     """
-    write_table(df, path, partition_by, balance=balance)
+    write_table(df, path, partition_by, balance=balance, whole=whole)
     return read_stored(df.sparkSession, path, df.schema)
