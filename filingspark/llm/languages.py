@@ -118,7 +118,7 @@ def fitted(texts: list[str], labels: list[str]) -> RandomField:
     """Fit the field to texts of known languages by the likelihood of their words' labels."""
     names = sorted(set(labels))
     codes, at, features = words_of(*text_buffer(pc.utf8_lower(pa.array(texts, pa.string()))))
-    gold = np.repeat([names.index(x) for x in labels], np.diff(at))
+    gold = np.repeat(np.array([names.index(x) for x in labels], np.int64), np.diff(at))
     spans = -(-len(codes) // SPAN_WORDS)
     order = np.random.default_rng(5).permutation(spans)
     order = (order[:, None] * SPAN_WORDS + np.arange(SPAN_WORDS)).ravel()
