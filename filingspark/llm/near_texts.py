@@ -32,7 +32,7 @@ COORDINATES = 128
 MATCHES = 78
 SHINGLE_WORDS = 5
 PIVOT_ROUNDS = 3
-PIVOTS = 8
+PIVOTS = 3
 # Ids up to this number may be broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -164,7 +164,10 @@ def near_text_components(documents: DataFrame, percent: int = 75) -> DataFrame:
     signatures = profiles.join(firsts, "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"])
     postings = stored(_postings(signatures), "postings")
     wanted = postings.select("doc_id").distinct()
-    signatures = stored(signatures.join(wanted, "doc_id", "left_semi"), "signatures")
+    # One byte of each coordinate is enough to count agreements: unequal values that share it only let
+    # a few more pairs through to the full check.
+    low_bytes = F.transform("signature", lambda x: (x.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
+    signatures = stored(signatures.join(wanted, "doc_id", "left_semi").select("doc_id", low_bytes.alias("signature")), "signatures")
     sets = stored(texts.join(small_side(signatures.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
 
