@@ -23,7 +23,7 @@ from filingspark.llm.training import Adam, labelled_sample
 BUCKETS = 1 << 16
 GRAMS = (2, 3, 4)
 # Labelled texts that the field is fitted on, at most.
-TRAINING_ROWS = 800
+TRAINING_ROWS = 400
 STEPS = 25
 SPAN_WORDS = 24
 BLOCK = 128
