@@ -8,8 +8,6 @@ that is left is the sum over the lists of the last component read times the quer
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
