@@ -182,8 +182,9 @@ def near_text_components(documents: DataFrame, percent: int = 75) -> DataFrame:
         pairs = _pivot_pairs(members, signatures, turn) if turn < PIVOT_ROUNDS else _open_pairs(members, signatures)
         new = stored(confirmed(pairs), f"links_{turn}")
         links = new if links is None else links.unionByName(new)
-        # Until the last turn components only save comparisons, so one round of joining them will do.
-        found = stored(components(links, 1 if turn < PIVOT_ROUNDS else None), f"components_{turn}")
+        # Between pivot turns one round of joining will do.  All pairs between the parts of a component that
+        # isn't joined yet would be formed in the last turn, so it needs whole ones.
+        found = stored(components(links, 1 if turn < PIVOT_ROUNDS - 1 else None), f"components_{turn}")
         members = postings.join(found.toDF("doc_id", "component"), "doc_id", "left").select(
             "doc_id", "key", F.coalesce("component", "doc_id").alias("component"))
     placed = classes.join(found.toDF("first_id", "component"), "first_id", "left").select(
