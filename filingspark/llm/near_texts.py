@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingspark.llm.links import components
@@ -32,7 +32,7 @@ COORDINATES = 128
 MATCHES = 78
 SHINGLE_WORDS = 5
 PIVOT_ROUNDS = 3
-PIVOTS = 3
+PIVOTS = 8
 # Ids up to this number may be broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -115,14 +115,17 @@ def _agreement(a: str, b: str) -> Column:
 
 
 def _pivot_pairs(members: DataFrame, signatures: DataFrame, turn: int) -> DataFrame:
-    """(a, b): every text with the pivot, of another component, that agrees with it most."""
-    draw = Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "doc_id"), "doc_id")
-    pivots = (members.withColumn("_n", F.row_number().over(draw)).where(F.col("_n") <= PIVOTS)
-              .groupBy("key").agg(F.collect_list(F.struct("doc_id", "component")).alias("pivots")))
-    met = (members.join(pivots, "key").groupBy("doc_id", "component")
-           .agg(F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots"))
-           .select(F.col("doc_id").alias("a"), "component", F.explode("pivots").alias("p"))
-           .where(F.col("component") != F.col("p.component")).select("a", F.col("p.doc_id").alias("b")))
+    """(a, b): every text with the one that agrees with it most, of the ``PIVOTS`` it meets in most lists.
+
+    Each list has one pivot in a turn, and pivots of the text's own component don't count.
+    """
+    drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "doc_id"), "doc_id", "component"))
+    pivots = members.groupBy("key").agg(drawn.alias("p")).select("key", F.col("p.doc_id").alias("b"), F.col("p.component").alias("_other"))
+    shared = (members.join(pivots, "key").where(F.col("component") != F.col("_other"))
+              .groupBy("doc_id", "b").agg(F.count("*").alias("n")))
+    most = F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), asc=False), 1, PIVOTS)
+    met = (shared.groupBy("doc_id").agg(most.alias("pivots"))
+           .select(F.col("doc_id").alias("a"), F.explode("pivots.b").alias("b")))
     both = met.join(signatures.toDF("b", "_b"), "b").join(signatures.toDF("a", "_a"), "a")
     best = both.select("a", F.struct(_agreement("_a", "_b").alias("n"), "b").alias("best")).groupBy("a").agg(F.max("best").alias("best"))
     return best.where(F.col("best.n") >= MATCHES).select("a", "best.b")
