@@ -7,6 +7,10 @@ must meet within the rarest ``COORDINATES - MATCHES + 1`` values that each has,
 are skipped and only looked up when the agreements of a pair are counted.  Pairs with enough
 agreements are confirmed on their full sets.
 
+Many unlinked pairs in a group of near copies are almost similar enough and agree as often as linked
+ones.  A bitmap in which every shingle flips one bit tells them apart: two bitmaps differ in no more
+bits than there are shingles in one set only, so pairs that differ in too many cannot be linked.
+
 Equal sets are handled as one.  In a group of near copies most pairs say nothing new, so every text
 is first compared with the most similar of a few pivots that stand for the lists it is in.  Afterwards only
 pairs that are still in different components are formed, each at the first value they share, and
@@ -31,6 +35,7 @@ COORDINATES = 128
 # Texts of similarity 0.75 agree in 96 coordinates on average; 99.98 % of them in at least 78.
 MATCHES = 78
 SHINGLE_WORDS = 5
+PARITY_BITS = 512
 PIVOT_ROUNDS = 3
 PIVOTS = 8
 # Ids up to this number may be broadcast to pick texts; more are joined by a shuffle.
@@ -83,6 +88,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of ``PARITY_BITS`` bits, each set if an odd number of shingles falls on it."""
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         sets = shingle_sets(*text_buffer(batch.column(1)))
@@ -91,6 +102,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({
             "doc_id": batch.column(0), "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
             "print_a": pa.array(prints[:, 0]), "print_b": pa.array(prints[:, 1]),
+            "parity": pa.array([parity(x) if len(x) else None for x in sets], pa.list_(pa.int64())),
             "signature": pa.array([signature(x) if len(x) else None for x in sets], pa.list_(pa.int32()))})
 
 
@@ -114,7 +126,13 @@ def _agreement(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
 
 
-def _pivot_pairs(members: DataFrame, signatures: DataFrame, turn: int) -> DataFrame:
+def _linkable(a: str, b: str, percent: int) -> Column:
+    """False only for sketches of sets that differ in too many shingles to be linked."""
+    differing = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
+def _pivot_pairs(members: DataFrame, sketches: DataFrame, turn: int, percent: int) -> DataFrame:
     """(a, b): every text with the one that agrees with it most, of the ``PIVOTS`` it meets in most lists.
 
     Each list has one pivot in a turn, and pivots of the text's own component don't count.
@@ -126,20 +144,21 @@ def _pivot_pairs(members: DataFrame, signatures: DataFrame, turn: int) -> DataFr
     most = F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), asc=False), 1, PIVOTS)
     met = (shared.groupBy("doc_id").agg(most.alias("pivots"))
            .select(F.col("doc_id").alias("a"), F.explode("pivots.b").alias("b")))
-    both = met.join(signatures.toDF("b", "_b"), "b").join(signatures.toDF("a", "_a"), "a")
-    best = both.select("a", F.struct(_agreement("_a", "_b").alias("n"), "b").alias("best")).groupBy("a").agg(F.max("best").alias("best"))
+    both = met.join(sketches.toDF("b", "_b"), "b").join(sketches.toDF("a", "_a"), "a").where(_linkable("_a", "_b", percent))
+    best = both.select("a", F.struct(_agreement("_a.signature", "_b.signature").alias("n"), "b").alias("best")).groupBy("a").agg(F.max("best").alias("best"))
     return best.where(F.col("best.n") >= MATCHES).select("a", "best.b")
 
 
-def _open_pairs(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """(a, b): all pairs of different components that share a list and agree often enough."""
+def _open_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all pairs of different components that share a list, can be linked and agree often enough."""
     several = members.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
     still = members.join(several.select("key"), "key", "left_semi")
     keys = still.groupBy("doc_id").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    side = still.join(keys, "doc_id").join(signatures, "doc_id").select("key", "component", "doc_id", "keys", "signature")
-    a, b = (side.toDF("key", *(f"{c}_{x}" for c in ("component", "doc_id", "keys", "signature"))) for x in "ab")
-    return a.join(b, (a["key"] == b["key"]) & (F.col("component_a") < F.col("component_b")) & (
-        F.element_at(F.array_intersect("keys_a", "keys_b"), 1) == a["key"]) & (_agreement("signature_a", "signature_b") >= MATCHES)).select(
+    side = still.join(keys, "doc_id").join(sketches, "doc_id").select("key", "component", "doc_id", "keys", "sketch")
+    a, b = (side.toDF("key", *(f"{c}_{x}" for c in ("component", "doc_id", "keys", "sketch"))) for x in "ab")
+    return a.join(b, (a["key"] == b["key"]) & (F.col("component_a") < F.col("component_b")) & _linkable("sketch_a", "sketch_b", percent) & (
+        F.element_at(F.array_intersect("keys_a", "keys_b"), 1) == a["key"]) & (
+        _agreement("sketch_a.signature", "sketch_b.signature") >= MATCHES)).select(
         F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
 
 
@@ -160,18 +179,19 @@ def near_text_components(documents: DataFrame, percent: int = 75) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    profiles = stored(texts.mapInArrow(_profiles, "doc_id long, n_shingles long, print_a long, print_b long, signature array<int>"), "profiles")
+    profiles = stored(texts.mapInArrow(_profiles, "doc_id long, n_shingles long, print_a long, print_b long, parity array<long>, signature array<int>"), "profiles")
     alike = ["n_shingles", "print_a", "print_b"]
     classes = profiles.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc_id").alias("first_id"))
     firsts = classes.select(F.col("first_id").alias("doc_id"))
-    signatures = profiles.join(firsts, "doc_id", "left_semi").select("doc_id", "signature").dropDuplicates(["doc_id"])
-    postings = stored(_postings(signatures), "postings")
+    sketches = profiles.join(firsts, "doc_id", "left_semi").select("doc_id", "n_shingles", "parity", "signature").dropDuplicates(["doc_id"])
+    postings = stored(_postings(sketches), "postings")
     wanted = postings.select("doc_id").distinct()
     # One byte of each coordinate is enough to count agreements: unequal values that share it only let
     # a few more pairs through to the full check.
     low_bytes = F.transform("signature", lambda x: (x.bitwiseAND(F.lit(255)) - 128).cast("tinyint"))
-    signatures = stored(signatures.join(wanted, "doc_id", "left_semi").select("doc_id", low_bytes.alias("signature")), "signatures")
-    sets = stored(texts.join(small_side(signatures.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi")
+    sketch = F.struct("n_shingles", "parity", low_bytes.alias("signature")).alias("sketch")
+    sketches = stored(sketches.join(wanted, "doc_id", "left_semi").select("doc_id", sketch), "sketches")
+    sets = stored(texts.join(small_side(sketches.select("doc_id"), BROADCAST_IDS), "doc_id", "left_semi")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -182,7 +202,7 @@ def near_text_components(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     links, found, members = None, None, postings.withColumn("component", F.col("doc_id"))
     for turn in range(PIVOT_ROUNDS + 1):
-        pairs = _pivot_pairs(members, signatures, turn) if turn < PIVOT_ROUNDS else _open_pairs(members, signatures)
+        pairs = _pivot_pairs(members, sketches, turn, percent) if turn < PIVOT_ROUNDS else _open_pairs(members, sketches, percent)
         new = stored(confirmed(pairs), f"links_{turn}")
         links = new if links is None else links.unionByName(new)
         # Between pivot turns one round of joining will do.  All pairs between the parts of a component that

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filingspark.llm.links import components
-from filingspark.llm.near_texts import near_text_components
+from filingspark.llm.near_texts import near_text_components, parity
 from filingspark.llm.near_vectors import near_vector_components
 from filingspark.llm.sharding import shard_by_size
 from filingspark.llm.top_products import top_products
@@ -58,6 +58,17 @@ def test_near_texts(spark):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_parity_never_exceeds_the_sets_difference():
+    draw = np.random.default_rng(3)
+    for size in (1, 40, 150, 3000):
+        pool = np.unique(draw.integers(0, 1 << 63, 2 * size, dtype=np.uint64))
+        for share in (0.5, 0.8, 0.95, 1.0):
+            a, b = (pool[draw.random(len(pool)) < share] for _ in "ab")
+            bits = sum(int(x).bit_count() for x in (parity(a) ^ parity(b)).view(np.uint64))
+            assert bits <= len(np.setxor1d(a, b))
+            assert (bits - len(np.setxor1d(a, b))) % 2 == 0
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16))
