@@ -79,6 +79,16 @@ def merge_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return closed.unionByName(untouched).unionByName(rebuilt.select(*stored.columns))
 
 
+def latest_versions(stored: DataFrame) -> DataFrame:
+    """Each filer's versions as the last ``merge`` that wrote them left them.
+
+    More rows never leave a filer with fewer versions, so none is out of date.
+    """
+    row = F.struct(*[c for c in stored.columns if c != "merge"])
+    return (stored.groupBy("filerid", "version").agg(F.max_by(row, "merge").alias("_row"))
+            .select("_row.*"))
+
+
 DIRECTORY_ORDER = ["last_year", "last_period", "last_file", "last_line"]
 
 

@@ -16,6 +16,7 @@ from filingspark.operators.codes import code_names
 from filingspark.plans import annual, cover
 from filingspark.plans.inputs import accepted, complete
 from filingspark.session import work_dir
+from filingspark.sources.sinks import merge_path, merges, write_merge
 from filingspark.sources.tables import read_table
 from filingspark.schemas import FILER_ATTRIBUTES
 
@@ -90,53 +91,52 @@ def _filer_history_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filer_attribute_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Versions of each filer's attributes, kept current year by year.
+    """Versions of each filer's attributes, kept current as periods arrive.
 
-    The stored history has two parts: ``closed`` holds versions that have
-    ended and is only ever appended to (one folder per merge), and
-    ``current`` holds each filer's open version and is replaced by every
-    merge.  Merging a year re-opens only the current versions of the filers
-    it touches; closed versions are never rewritten.
+    ``out/history`` holds the filer rows merged so far and the versions made
+    from them, in one folder per merge.  A merge takes the rows that are not
+    stored yet, numbers the versions of their filers and appends those that
+    are new or have changed, such as an open version that has ended.  Closed
+    versions stay as written unless a row of an earlier period arrives late.
     """
     out = out or work_dir(spark, "filer_attribute_history")
+    rows_at, versions_at = f"{out}/history/rows", f"{out}/history/versions"
+    # A merge counts once its versions are written, which are the last to be.
+    done = [n for n, whole in merges(spark, versions_at).items() if whole]
+    number = max(merges(spark, rows_at), default=-1) + 1
     rows = _filer_history_rows(spark, root)
-    years = sorted((r.year for r in rows.select("year").distinct().collect()),
-                   key=lambda y: (int(y) if y.isdigit() else -1, y))
-    current = None
-    schema = None
-    for i, year in enumerate(years):
-        batch = rows.filter(F.col("year") == year)
-        if current is None:
-            merged = H.attribute_history(batch)
-        else:
-            merged = H.merge_history(current, batch)
-        schema = merged.schema
-        path = f"{out}/history/stage/{i:04d}"
-        merged.write.mode("overwrite").parquet(path)
-        staged = spark.read.schema(schema).parquet(path)
-        staged.filter(~F.col("is_current")).write.mode("overwrite").parquet(
-            f"{out}/history/closed/merge={i:04d}")
-        staged.filter(F.col("is_current")).write.mode("overwrite").parquet(
-            f"{out}/history/current/merge={i:04d}")
-        current = spark.read.schema(schema).parquet(f"{out}/history/current/merge={i:04d}")
-    closed = spark.read.schema(schema).parquet(f"{out}/history/closed")
-    return closed.select(*schema.fieldNames()).unionByName(current)
+    if done:
+        seen = spark.read.schema(rows.schema).parquet(*[merge_path(rows_at, n) for n in done])
+        write_merge(rows.subtract(seen), rows_at, number)
+    else:
+        write_merge(rows, rows_at, number)
+    new = spark.read.schema(rows.schema).parquet(merge_path(rows_at, number))
+    if done:
+        touched = new.select("filerid").distinct()
+        versions = H.attribute_history(seen.join(touched, "filerid", "left_semi").select(*new.columns)
+                                       .unionByName(new))
+        stored = spark.read.parquet(*[merge_path(versions_at, n) for n in done])
+        versions = versions.subtract(H.latest_versions(stored).select(*versions.columns))
+    else:
+        versions = H.attribute_history(new)
+    write_merge(versions.withColumn("merge", F.lit(number)), versions_at, number)
+    stored = spark.read.parquet(*[merge_path(versions_at, n) for n in [*done, number]])
+    return H.latest_versions(stored).select(*versions.columns)
 
 
 def filer_directory_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The stored filer directory after merging each year's filer rows in
-    order; every merge writes a new version of the table."""
+    """The filer directory stored in ``out`` after merging the export's filer
+    rows into it; every merge writes a new version of the table."""
     out = out or work_dir(spark, "filer_directory_upsert")
-    rows = _filer_history_rows(spark, root)
-    years = sorted((r.year for r in rows.select("year").distinct().collect()),
-                   key=lambda y: (int(y) if y.isdigit() else -1, y))
-    stored = None
-    for i, year in enumerate(years):
-        merged = H.upsert_directory(stored, H.directory_candidates(rows.filter(F.col("year") == year)))
-        path = f"{out}/directory/v{i:04d}"
-        merged.write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(merged.schema).parquet(path)
-    return stored.select("filerid", *FILER_ATTRIBUTES, "last_year", "last_period")
+    folder = f"{out}/directory"
+    found = merges(spark, folder)
+    latest = max((n for n, whole in found.items() if whole), default=None)
+    stored = None if latest is None else spark.read.parquet(merge_path(folder, latest))
+    number = max(found, default=-1) + 1
+    merged = H.upsert_directory(stored, H.directory_candidates(_filer_history_rows(spark, root)))
+    write_merge(merged, folder, number)
+    return (spark.read.schema(merged.schema).parquet(merge_path(folder, number))
+            .select("filerid", *FILER_ATTRIBUTES, "last_year", "last_period"))
 
 
 def balance_continuity(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -49,3 +51,25 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """
     write_table(df, path, partition_by, balance=balance, whole=whole)
     return read_stored(df.sparkSession, path, df.schema)
+
+
+def write_merge(df: DataFrame, folder: str, number: int) -> None:
+    """Write ``df`` as the folder of one merge, which must not exist yet."""
+    (df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .parquet(merge_path(folder, number)))
+
+
+def merge_path(folder: str, number: int) -> str:
+    return f"{folder}/v{number:04d}"
+
+
+def merges(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """Numbers of the merges stored below ``folder``, in order, each with
+    whether it was written to its end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
+        return {}
+    names = [s.getPath().getName() for s in fs.listStatus(path(folder))]
+    numbers = sorted(int(n[1:]) for n in names if re.fullmatch(r"v[0-9]{4,}", n))
+    return {n: fs.exists(path(f"{merge_path(folder, n)}/_SUCCESS")) for n in numbers}
