@@ -9,6 +9,8 @@ of a group's rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,9 +18,8 @@ from pyspark.sql import types as T
 
 K = ["year", "period", "filerid"]
 
-# Largest number of records stored in one document; a larger group is
-# split into numbered parts so that no single value outgrows a task.
-MAX_RECORDS_PER_DOCUMENT = 100_000
+# Folder name of a missing partition value, which is read back as null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 # Times in JSON keep their microseconds.
@@ -37,34 +38,41 @@ def fingerprint(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame
                                  F.sum(h2).alias("h2"))
 
 
-def record_documents(typed: DataFrame, max_records: int = MAX_RECORDS_PER_DOCUMENT) -> DataFrame:
-    """One JSON record array per (year, period, filerid), as ``records``.
+def record_lines(typed: DataFrame) -> DataFrame:
+    """Each row as a JSON record, with its group's keys and a number ``id``.
 
-    ``part`` numbers the documents of a group; it is 0 unless the group has
-    more than ``max_records`` rows.
+    The numbers hold only for one evaluation, so store the lines before use.
     """
-    columns = typed.columns
-    sizes = typed.groupBy(*K).agg(F.count(F.lit(1)).alias("_n"))
-    big = sizes.filter(F.col("_n") > max_records)
-    parts = F.ceil(F.col("_n") / F.lit(max_records))
-    part = F.when(F.col("_n").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*columns), parts)).cast("int")
-    # Only groups above the limit; AQE broadcasts them once measured.
-    rows = typed.join(big, K, "left").withColumn("part", part)
-    return (rows.groupBy(*K, "part")
-            .agg(F.collect_list(F.struct(*columns)).alias("records")))
-
+    record = F.to_json(F.struct(*typed.columns), {"ignoreNullFields": "false", **TIMES})
+    return typed.select(*K, F.monotonically_increasing_id().alias("id"), record.alias("record"))
 
-def read_record_documents(docs: DataFrame) -> DataFrame:
-    """Rows back out of record documents."""
-    return docs.select(F.inline("records"))
 
+def record_documents(lines: DataFrame) -> DataFrame:
+    """One JSON array per (year, period, filerid), one record a line, as ``value``.
 
-def documents_schema(typed: DataFrame) -> T.StructType:
-    return T.StructType([
-        T.StructField("filerid", T.StringType()), T.StructField("part", T.IntegerType()),
-        T.StructField("records", T.ArrayType(typed.schema)),
-        T.StructField("year", T.StringType()), T.StructField("period", T.StringType())])
+    A group's first line opens the array and its last line closes it.  The
+    lines are in order within and across partitions, so a group of any size
+    is one document and a large one is written by several tasks.
+    """
+    ends = lines.groupBy(*K).agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
+    # Joined by record, not by group, so a large group is no hot key.
+    marks = ends.select(F.explode(F.array_distinct(F.array("_first", "_last"))).alias("id"), "_first", "_last")
+    value = F.concat(F.when(F.col("id") == F.col("_first"), F.lit("[")).otherwise(F.lit("")), "record",
+                     F.when(F.col("id") == F.col("_last"), F.lit("]")).otherwise(F.lit(",")))
+    # Spark sorts anew by nullable partition columns on writing, which could mix up the lines.
+    year, period = (F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(NO_VALUE)).alias(c) for c in ("year", "period"))
+    order = ["year", "period", "_year", "_period", "filerid", "id"]
+    return (lines.join(marks, "id", "left")
+            .select(year, period, F.col("year").alias("_year"), F.col("period").alias("_period"),
+                    "filerid", "id", value.alias("value"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .select("year", "period", "value"))
+
+
+def read_record_documents(documents: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows back out of the lines of record documents."""
+    record = F.regexp_replace("value", r"\A\[|[,\]]\z", "")
+    return documents.select(F.from_json(record, schema, TIMES).alias("r")).select("r.*")
 
 
 def summary_documents(cells: DataFrame) -> DataFrame:
@@ -93,8 +101,9 @@ def roundtrip_flags(original: DataFrame, restored: DataFrame, keys: list[str],
     holds the same multiset of rows."""
     a = fingerprint(original, keys, columns)
     b = fingerprint(restored, keys, columns).select(
-        *keys, *[F.col(c).alias(f"_b_{c}") for c in ["n", "h1", "h2"]])
+        *[F.col(c).alias(f"_b_{c}") for c in [*keys, "n", "h1", "h2"]])
+    group = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in keys])
     same: Column = ((F.col("n") == F.col("_b_n")) & F.col("h1").eqNullSafe(F.col("_b_h1"))
                     & F.col("h2").eqNullSafe(F.col("_b_h2")))
-    return (a.join(b, keys, "left")
+    return (a.join(b, group, "left")
             .select(*keys, F.col("n"), F.coalesce(same, F.lit(False)).alias("roundtrip_equal")))

@@ -16,18 +16,24 @@ from filingspark.sources.sinks import store, write_table
 
 
 def filer_json_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write each type's accepted rows as JSON record arrays per year,
+    """Write each type's accepted rows as one JSON record array per year,
     period and filer (null fields kept), read them back and report per
-    group whether the same rows came back."""
+    group whether the same rows came back.
+
+    The arrays of a period follow each other in ``out/<type>/year=/period=``,
+    one record a line; a large one runs on in the next file by name.
+    """
     out = out or work_dir(spark, "filer_json_documents")
+    staging = work_dir(spark, "record_lines")
     parts = []
     for kind in EXPORT_TABLES:
         typed = accepted(spark, root, kind)
         path = f"{out}/{kind}"
-        write_table(D.record_documents(typed), path, ["year", "period"], fmt="json",
-                    ignoreNullFields="false", **D.TIMES)
-        docs = spark.read.schema(D.documents_schema(typed)).options(**D.TIMES).json(path)
-        flags = D.roundtrip_flags(typed, D.read_record_documents(docs), D.K, typed.columns)
+        lines = store(D.record_lines(typed), f"{staging}/{kind}")
+        write_table(D.record_documents(lines), path, ["year", "period"], fmt="text", balance=False,
+                    lineSep="\n")
+        restored = D.read_record_documents(spark.read.text(path, lineSep="\n"), typed.schema)
+        flags = D.roundtrip_flags(typed, restored, D.K, typed.columns)
         parts.append(flags.select(F.lit(kind).alias("filing_type"), "year", "period", "filerid",
                                   F.col("n").alias("n_records"), "roundtrip_equal"))
     return reduce(DataFrame.unionByName, parts)

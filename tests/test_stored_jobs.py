@@ -1,13 +1,16 @@
 """Jobs that store tables: re-runs, skips and round trips."""
 
+import json
 import tempfile
 
 from pyspark.sql import functions as F
 
 from filingspark.operators.exports import ingest_counts
 from filingspark.plans import documents, exports
+from filingspark.schemas import EXPORT_TABLES
 from filingspark.sources.sinks import read_stored
 from filingspark.sources.tables import read_exports
+from tests.conftest import data_root
 
 
 def _fresh_dir():
@@ -67,11 +70,34 @@ def test_documents_read_back_unchanged(spark, odd_root):
         assert flags == {True}
 
 
-def test_split_documents_read_back_unchanged(spark, small_root):
-    from filingspark.operators import documents as D
-    from filingspark.plans.inputs import accepted
-    typed = accepted(spark, small_root, "contrib")
-    docs = D.record_documents(typed, max_records=3)
-    assert docs.filter("part > 0").count() > 0
-    flags = D.roundtrip_flags(typed, D.read_record_documents(docs), D.K, typed.columns)
-    assert {r.roundtrip_equal for r in flags.collect()} == {True}
+def test_each_group_is_one_json_array(spark, tmp_path):
+    # Made-up rows: a group of 150,000 records, small ones and groups without a year or period.
+    key = F.when(F.col("id") < 150_000, F.lit(0)).otherwise(F.col("id") % 7)
+    year = F.when(key == 5, F.lit(None)).when(key == 6, F.lit("")).otherwise(F.lit("2014"))
+    rows = spark.range(0, 150_300, 1, 6).select(
+        year.alias("year"), F.when(key != 4, F.lit("1")).alias("period"), F.concat(F.lit("f"), F.least(key, F.lit(5))).alias("filerid"),
+        F.concat(F.lit('],[{"\n'), "id").alias("expname"), F.lit("1.50").alias("expamt"))
+    whole = spark.read.parquet(f"{data_root('sf0.001')}/expense_rows.parquet").limit(0)
+    rows = whole.unionByName(rows, allowMissingColumns=True)
+    for kind, table in EXPORT_TABLES.items():
+        part = rows if kind == "expense" else spark.read.parquet(f"{data_root('sf0.001')}/{table}.parquet").limit(5)
+        part.write.parquet(str(tmp_path / f"{table}.parquet"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = documents.filer_json_documents(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert all(r.roundtrip_equal for r in found)
+    groups, files = [], 0
+    for folder in sorted((tmp_path / "out" / "expense").glob("year=*/period=*")):
+        parts = sorted(folder.glob("part-*"))
+        files = max(files, len(parts))
+        text, at = "".join(p.read_text() for p in parts), 0
+        while at < len(text):
+            records, at = json.JSONDecoder().raw_decode(text, at)
+            at += 1
+            assert len({(r["year"], r["period"], r["filerid"]) for r in records}) == 1
+            groups.append((records[0]["filerid"], len(records)))
+    assert files > 1
+    assert sorted(groups) == sorted((r.filerid, r.n_records) for r in found if r.filing_type == "expense")
