@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingspark.llm import (byte_bpe, languages, near_texts, near_vectors, packing, quality, sharding, token_counts,
+from filingspark.llm import (byte_bpe, exact_copies, languages, near_texts, near_vectors, packing, quality, sharding, token_counts,
                              token_store, top_products)
 from filingspark.llm.tokens import tokenizer_file
 from filingspark.session import work_dir
@@ -73,6 +73,11 @@ def text_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_texts.near_text_components(table(spark, root, "documents"))
 
 
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose texts are the same but for white space."""
+    return exact_copies.exact_copies(table(spark, root, "documents"))
+
+
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group all embeddings of equal label whose cosine is at least 0.93."""
     return near_vectors.near_vector_components(table(spark, root, "embeddings"), 0.93)
