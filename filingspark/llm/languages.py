@@ -9,15 +9,15 @@ is the one with the largest sum.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from filingspark.llm.pieces import gathered, mixed, numbered, piece_hashes, text_buffer, text_slices
+from filingspark.llm.pieces import gathered, mixed, numbered, piece_hashes, scored_texts, text_buffer, text_parts
 from filingspark.llm.training import Adam, labelled_sample
 
 BUCKETS = 1 << 16
@@ -27,6 +27,7 @@ TRAINING_ROWS = 400
 STEPS = 25
 SPAN_WORDS = 24
 BLOCK = 128
+PART_BYTES = 1 << 19
 UNKNOWN = "und"
 
 _WORD = np.zeros(256, bool)
@@ -68,18 +69,24 @@ def _scaled(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=tuple(range(1, x.ndim)), keepdims=True)
 
 
-def forward(steps: np.ndarray) -> np.ndarray:
-    """Messages after each of n steps, where ``steps[t][i, j]`` weighs going from i to j; each sums to 1.
+def forward(moves: np.ndarray, emissions: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The message after each of n words, each with sum 1: the one before it times ``moves``, weighed by the
+    word's ``emissions``.  Words marked ``first`` don't depend on the one before.
 
-    The chain is cut into blocks whose products are taken side by side, so the time in Python
-    follows the number of blocks even if all the steps belong to one text.
+    The words are cut into blocks whose products are taken side by side, so the time in Python
+    follows the number of blocks even if all words belong to one text.
     """
-    n, k = len(steps), steps.shape[1]
+    n, k = emissions.shape
     blocks = -(-n // BLOCK)
-    filled = np.concatenate((steps, np.broadcast_to(np.eye(k), (blocks * BLOCK - n, k, k)))).reshape(blocks, BLOCK, k, k)
-    product = filled[:, 0]
-    for t in range(1, BLOCK):
-        product = _scaled(product @ filled[:, t])
+    emissions = np.concatenate((emissions, np.ones((blocks * BLOCK - n, k)))).reshape(blocks, BLOCK, 1, k)
+    first = np.concatenate((first, np.zeros(blocks * BLOCK - n, bool))).reshape(blocks, BLOCK, 1, 1)
+
+    def moved(x: np.ndarray, t: int) -> np.ndarray:
+        return _scaled(np.where(first[:, t], x.sum(axis=2, keepdims=True) / k, x @ moves) * emissions[:, t])
+
+    product = np.broadcast_to(np.eye(k), (blocks, k, k))
+    for t in range(BLOCK):
+        product = moved(product, t)
     message, entering = np.full(k, 1 / k), np.empty((blocks, 1, k))
     for b in range(blocks):
         entering[b, 0] = message
@@ -87,7 +94,7 @@ def forward(steps: np.ndarray) -> np.ndarray:
         message = message / message.sum()
     out = np.empty((blocks, BLOCK, k))
     for t in range(BLOCK):
-        entering = _scaled(entering @ filled[:, t])
+        entering = moved(entering, t)
         out[:, t] = entering[:, 0]
     return out.reshape(-1, k)[:n]
 
@@ -107,11 +114,14 @@ class RandomField:
         return np.exp(total - total.max(axis=1, keepdims=True)) + 1e-12
 
     def messages(self, emissions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(forward, backward, step weights) along chains; ``first`` marks the words that begin one."""
-        k = len(self.labels)
-        steps = np.where(first[:, None, None], 1 / k, _scaled(np.exp(self.moves)[None])) * emissions[:, None, :]
-        onward = np.concatenate((steps[1:], np.ones((1, k, k))))
-        return forward(steps), forward(onward[::-1].transpose(0, 2, 1))[::-1], steps
+        """(forward, backward, chances of the labels) of each word in chains; ``first`` marks the words that begin one.
+
+        The backward message includes the word's own emissions, as the forward one does.
+        """
+        moves = _scaled(np.exp(self.moves)[None])[0]
+        before = forward(moves, emissions, first)
+        after = forward(moves.T, emissions[::-1], np.append(first[1:], True)[::-1])[::-1]
+        return before, after, _scaled(before * after / emissions)
 
 
 def fitted(texts: list[str], labels: list[str]) -> RandomField:
@@ -132,9 +142,10 @@ def fitted(texts: list[str], labels: list[str]) -> RandomField:
     np.add.at(went, (gold[:-1][inner], gold[1:][inner]), 1)
     adam = Adam([field.weights, field.moves], 0.1)
     for _ in range(STEPS if n else 0):
-        alpha, beta, steps = field.messages(field.emissions(features, words)[codes], first)
-        error = _scaled(alpha * beta) - truth
-        pairs = _scaled(alpha[:-1, :, None] * steps[1:] * beta[1:, None, :])[inner].sum(axis=0)
+        before, after, chances = field.messages(field.emissions(features, words)[codes], first)
+        error, moves = chances - truth, np.exp(field.moves)
+        left, right = before[:-1][inner], after[1:][inner]
+        pairs = (left / ((left @ moves) * right).sum(axis=1, keepdims=True)).T @ right * moves
         by_word = np.stack([np.bincount(codes, error[:, i], minlength=words) for i in range(k)], axis=1)[features[:, 0]]
         slope = np.stack([np.bincount(features[:, 1], by_word[:, i], minlength=BUCKETS) for i in range(k)], axis=1)
         adam.step([slope / n + 1e-6 * field.weights, (pairs - went) / n + 1e-6 * field.moves])
@@ -142,26 +153,47 @@ def fitted(texts: list[str], labels: list[str]) -> RandomField:
 
 
 def language_of(field: RandomField, column: pa.Array) -> tuple[list[str], np.ndarray]:
-    """Language and its share of the words' chances for each text; ``und`` and 0 where no letter stands."""
+    """Language and its share of the words' chances for each text; ``und`` and 0 where no letter stands.
+
+    A long text is read in parts that begin new chains, and its words' chances are added up over them.
+    """
     lower = pc.utf8_lower(pc.fill_null(column, ""))
-    data, offsets = text_buffer(lower)
-    codes, at, features = words_of(data, offsets)
     n, k = len(lower), len(field.labels)
-    if not len(codes) or not k:
+    total, words, letters = np.zeros((n, k)), np.zeros(n, np.int64), np.zeros(n, np.int64)
+    for row, data, offsets in text_parts(*text_buffer(lower), PART_BYTES, _WORD):
+        codes, at, features = words_of(data, offsets)
+        if not len(codes) or not k:
+            continue
+        first, rows = np.zeros(len(codes), bool), slice(row, row + len(offsets) - 1)
+        first[at[:-1][np.diff(at) > 0]] = True
+        chances = field.messages(field.emissions(features, int(codes.max()) + 1)[codes], first)[2]
+        sums = np.concatenate((np.zeros((1, k)), np.cumsum(chances, axis=0)))
+        total[rows] += sums[at[1:]] - sums[at[:-1]]
+        words[rows] += np.diff(at)
+        plain = np.concatenate(([0], np.cumsum(_WORD[data] & (data < 0x80))))
+        letters[rows] += plain[offsets[1:]] - plain[offsets[:-1]]
+    if not k:
         return [UNKNOWN] * n, np.zeros(n)
-    first = np.zeros(len(codes), bool)
-    first[at[:-1][np.diff(at) > 0]] = True
-    alpha, beta, _ = field.messages(field.emissions(features, int(codes.max()) + 1)[codes], first)
-    chances = np.concatenate((np.zeros((1, k)), np.cumsum(_scaled(alpha * beta), axis=0)))
-    mean = (chances[at[1:]] - chances[at[:-1]]) / np.maximum(np.diff(at), 1)[:, None]
-    plain = np.concatenate(([0], np.cumsum(_WORD[data] & (data < 0x80))))
-    some = plain[offsets[1:]] > plain[offsets[:-1]]
-    for i in np.flatnonzero(~some & (np.diff(at) > 0)).tolist():
+    some = letters > 0
+    for i in np.flatnonzero(~some & (words > 0)).tolist():
         some[i] = any(map(str.isalpha, lower[i].as_py()))
+    mean = total / np.maximum(words, 1)[:, None]
     best = mean.argmax(axis=1)
     return [field.labels[b] if s else UNKNOWN for b, s in zip(best.tolist(), some.tolist())], np.where(some, np.clip(mean.max(axis=1), 0, 1), 0.0)
 
 
+def language_scorer(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Callable[[str], Column]:
+    """A column function that gives the struct (lang_pred, score) of each text, learnt as for :func:`languages`."""
+    sample = labelled_sample(documents, labels, training_rows)
+    field = fitted(sample["text"].tolist(), sample["label"].tolist())
+
+    def score(texts: pa.Array) -> pa.Array:
+        found, share = language_of(field, texts)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(share, pa.float64())], ["lang_pred", "score"])
+
+    return scored_texts("lang_pred string, score double", score)
+
+
 def languages(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``documents``, from its whole text alone.
 
@@ -169,12 +201,5 @@ def languages(documents: DataFrame, labels: DataFrame, training_rows: int = TRAI
     are used.  A text that is null or has no letter gets ``und`` and 0, as does every text if there are no labels.
     Rows that share a doc_id all stay.
     """
-    sample = labelled_sample(documents, labels, training_rows)
-    field = fitted(sample["text"].tolist(), sample["label"].tolist())
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 2 << 20):
-            found, score = language_of(field, batch.column(1))
-            yield pa.record_batch({"doc_id": batch.column(0), "lang_pred": pa.array(found, pa.string()), "score": pa.array(score)})
-
-    return documents.select("doc_id", "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
+    found = language_scorer(documents, labels, training_rows)("text").alias("found")
+    return documents.select("doc_id", found).select("doc_id", "found.lang_pred", "found.score")

@@ -2,8 +2,9 @@
 
 Word-like pieces of a corpus repeat a lot, so the text operators do their per-piece work once for
 each distinct piece of a slice and spread the result over all its occurrences with array
-operations.  Pieces are told apart by a 64-bit hash of their bytes; within the half million
-pieces compared at a time, two different ones agree with a chance of about one in 10**8.
+operations.  Pieces are told apart by a 64-bit hash of their bytes, in which every byte counts by a
+number drawn for it and its place, so no regular text can make hashes agree.  Where ids are reused, a
+second hash has to agree as well.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Bytes of text handled at once; a single longer text is handled whole.
 SLICE_BYTES = 4 << 20
 
 _rng = np.random.default_rng(20_11)
-_BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = [np.cumprod(np.full(1 << 12, _STEP))]
 
 SPACE, NEWLINE = 0x20, 0x0A
 # Bytes that begin a character which is certainly not white space: printable ASCII and the
@@ -61,6 +63,40 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
                 yield batch.slice(low, high - low)
 
 
+def text_parts(data: np.ndarray, offsets: np.ndarray, limit: int, inner: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A text buffer in parts of about ``limit`` bytes: (number of the first text, bytes, offsets of the texts in them).
+
+    Long texts are cut too, before a byte that isn't marked in ``inner`` (a table of 256 flags), and
+    then appear in several parts.
+    """
+    low = 0
+    while low < len(data):
+        high = min(low + limit, len(data))
+        if high < len(data):
+            places = np.flatnonzero(~inner[data[low + 1:high + 1]])
+            while not len(places) and high < len(data):
+                before, high = high, min(high + limit, len(data))
+                places = np.flatnonzero(~inner[data[before + 1:high + 1]]) + before - low
+            high = low + 1 + int(places[-1]) if len(places) else len(data)
+        first, last = np.searchsorted(offsets, low, side="right") - 1, np.searchsorted(offsets, high)
+        yield int(first), data[low:high], np.clip(offsets[first:last + 1], low, high) - low
+        low = high
+
+
+def scored_texts(schema: str, score: Callable[[pa.Array], pa.Array], limit: int = SLICE_BYTES) -> Callable[[str], Column]:
+    """A column function that applies ``score`` to the texts of a column, about ``limit`` bytes of them at a time.
+
+    Only the texts are sent to Python; the other columns of their rows stay where they are.
+    """
+    @F.arrow_udf(schema)
+    def scored(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            parts = [score(part.column(0)) for part in text_slices(iter([pa.record_batch({"text": column})]), "text", limit)]
+            yield pa.concat_arrays(parts or [score(column)])
+
+    return scored
+
+
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut texts where every supported tokenizer cuts too, keeping a space with what follows it.
 
@@ -80,34 +116,38 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _powers(n: int) -> np.ndarray:
-    if len(_POWERS[0]) < n:
-        with np.errstate(over="ignore"):
-            _POWERS[0] = np.cumprod(np.full(2 * n, _STEP))
-    return _POWERS[0]
-
-
 def piece_hashes(data: np.ndarray, starts: np.ndarray, ignore: np.ndarray | None = None) -> np.ndarray:
     """A 64-bit content hash of each piece ``data[starts[i]:starts[i + 1]]``.
 
     Bytes marked in ``ignore`` (a table of 256 flags) don't count; they must end their piece.
     """
+    return piece_prints(data, starts, ignore)[0]
+
+
+def piece_prints(data: np.ndarray, starts: np.ndarray, ignore: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of each piece, as for :func:`piece_hashes`."""
     if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = np.diff(starts, append=len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    table = _BYTE if ignore is None else np.where(ignore, np.uint64(0), _BYTE)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    lengths, data = np.diff(starts, append=len(data)), data[starts[0]:]
+    at = starts - starts[0]
     with np.errstate(over="ignore"):
-        total = np.add.reduceat(table[data[starts[0]:]] * _powers(int(lengths.max()))[place], starts - starts[0])
-        return mixed(total)
+        place = (np.arange(1, len(data) + 1, dtype=np.uint64) - np.repeat(at.astype(np.uint64), lengths)) * _STEP
+        drawn = mixed(place ^ _BYTE[data])
+        if ignore is not None:
+            drawn[ignore[data]] = 0
+        first = np.add.reduceat(drawn, at)
+        drawn *= drawn >> np.uint64(31)
+        return mixed(first), np.add.reduceat(drawn, at)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a one-to-one mapping)."""
     with np.errstate(over="ignore"):
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return x ^ (x >> np.uint64(32))
+        x = x ^ (x >> np.uint64(32))
+        for _ in range(2):
+            x *= np.uint64(0xD6E8FEB86659FD93)
+            x ^= x >> np.uint64(32)
+        return x
 
 
 def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,8 +175,8 @@ class PieceCodes:
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], fold_case: bool = False, limit: int = 700_000):
         self._encode, self._fold_case, self._limit = encode, fold_case, limit
-        self._known: dict[int, bytes] = {}
-        self._older: dict[int, bytes] = {}
+        self._known: dict[tuple[int, int], bytes] = {}
+        self._older: dict[tuple[int, int], bytes] = {}
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as uint32, and the n + 1 offsets of each text's ids."""
@@ -145,10 +185,13 @@ class PieceCodes:
         starts = piece_starts(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        codes, distinct, first = numbered(piece_hashes(data, starts))
+        hashes, second = piece_prints(data, starts)
+        codes, distinct, first = numbered(hashes)
+        if (second != second[first][codes]).any():  # different pieces share a hash: take each piece by itself
+            codes, distinct, first = np.arange(len(starts)), hashes, np.arange(len(starts))
         if len(self._known) > self._limit // 2:
             self._known, self._older = {}, self._known
-        keys = distinct.tolist()
+        keys = list(zip(distinct.tolist(), second[first].tolist()))
         found = [self._known.get(key) or self._older.get(key) for key in keys]
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:

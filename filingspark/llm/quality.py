@@ -9,15 +9,15 @@ follows from the sum of the vectors and the sum of their squares in linear time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from filingspark.llm.near_texts import word_hashes
-from filingspark.llm.pieces import NEWLINE, piece_hashes, text_buffer, text_slices
+from filingspark.llm.pieces import NEWLINE, piece_hashes, scored_texts, text_buffer
 from filingspark.llm.training import Adam, labelled_sample
 
 WORD_BUCKETS = 1 << 15
@@ -26,6 +26,7 @@ RANK = 6
 # Labelled texts that the machine is fitted on, at most.
 TRAINING_ROWS = 1500
 STEPS = 40
+PART_BYTES = 1 << 20
 
 _CLASSES = {"capitals": range(0x41, 0x5B), "small": range(0x61, 0x7B), "digits": range(0x30, 0x3A), "blanks": [0x20, *range(9, 14)],
             "stops": b".,", "marks": [*range(0x21, 0x2C), 0x2D, 0x2F, *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]}
@@ -118,6 +119,19 @@ def fitted(texts: list[str], good: np.ndarray) -> FactorisationMachine:
     return machine
 
 
+def quality_scorer(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Callable[[str], Column]:
+    """A column function that gives the quality of each text, learnt as for :func:`quality_scores`."""
+    sample = labelled_sample(documents, labels, training_rows)
+    machine = fitted(sample["text"].tolist(), sample["label"].to_numpy(float)) if sample["label"].nunique() == 2 else None
+
+    def score(texts: pa.Array) -> pa.Array:
+        n = len(texts)
+        margin = machine.margins(machine.features(*text_buffer(texts)), n)[0] if machine else np.zeros(n)
+        return pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+
+    return scored_texts("double", score, PART_BYTES)
+
+
 def quality_scores(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """(doc_id, score) for every row of ``documents``: how likely its text is good, from 0 to 1.
 
@@ -125,13 +139,4 @@ def quality_scores(documents: DataFrame, labels: DataFrame, training_rows: int =
     of them are used.  Only the text counts.  Null and empty texts are scored like any other, and
     rows that share a doc_id all stay.  Without both labels every score is 0.5.
     """
-    sample = labelled_sample(documents, labels, training_rows)
-    machine = fitted(sample["text"].tolist(), sample["label"].to_numpy(float)) if sample["label"].nunique() == 2 else None
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            n = batch.num_rows
-            margin = machine.margins(machine.features(*text_buffer(batch.column(1))), n)[0] if machine else np.zeros(n)
-            yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))})
-
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return documents.select("doc_id", quality_scorer(documents, labels, training_rows)("text").alias("score"))

@@ -47,6 +47,7 @@ def test_near_texts(spark):
             texts.append(" ".join(copy))
     texts += [" ".join(draw.choices(words, k=40) + passage) for _ in range(40)]
     texts += [texts[20]] * 5
+    texts += ["".join(letters[i.bit_count() % 2] for i in range(1024)) for letters in ("ab", "ba")]  # different words, made up to look alike to weak hashes
     rows = [(1000 - i, t, t) for i, t in enumerate(texts)]
     found = {r.doc_id: r for r in near_text_components(
         spark.createDataFrame(rows, "doc_id long, text string, signature string").repartition(3)).collect()}

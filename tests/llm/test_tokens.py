@@ -16,7 +16,8 @@ from filingspark.llm.tokens import tokenizer_file
 # Texts made up to be awkward: blanks of all kinds, contractions, special-token strings, no spaces at all.
 TEXTS = [None, "", " ", "  a", "a  b", "a\n\nb\nc", "a \n b", "x y  z  w", "don't we'll 'tis\n's", "Ünïcödé Σίσυφος ΟΔΟΣ",
          "日本 語 です\n次", "<|endoftext|> a", "tab\t x\r\n", "é ́b", "THE the The THE.", "1 22 333\n4 5!!\n?", "a\n", "x" * 3000,
-         "the quick brown fox " * 700, "the quick brown fox", "the quick brown fox"]
+         # two words whose letters follow the parity of one-bits: sums weighted by powers can't tell them apart
+         *("".join(letters[i.bit_count() % 2] for i in range(1024)) for letters in ("ab", "ba")), "the quick brown fox " * 700, "the quick brown fox", "the quick brown fox"]
 
 
 @pytest.fixture(scope="module")
