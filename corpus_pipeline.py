@@ -22,29 +22,25 @@ CLEAR_SHARE = 0.35
 BROADCAST_IDS = 1_000_000
 
 
-def _without(docs: DataFrame, judged: DataFrame, rejected: str, name: str) -> DataFrame:
-    """``docs`` less those whose doc_id meets the condition ``rejected`` in ``judged``, which is stored first."""
-    path = work_dir(docs.sparkSession, name)
-    judged.write.parquet(path)
-    ids = docs.sparkSession.read.parquet(path).where(rejected).select("doc_id")
-    return docs.join(small_side(ids, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
     labels = table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    return _without(docs, quality.quality_scores(docs, labels), f"score < {GOOD_SCORE}", "quality")
+    return docs.where(quality.quality_scorer(docs, labels)("text") >= GOOD_SCORE)
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in which no language stands out."""
-    labels = docs.select("doc_id", F.col("lang").alias("label"))
-    return _without(docs, languages.languages(docs, labels), f"lang_pred = '{languages.UNKNOWN}' OR score < {CLEAR_SHARE}", "languages")
+    found = languages.language_scorer(docs, docs.select("doc_id", F.col("lang").alias("label")))("text")
+    # A text without letters has a share of 0.
+    return docs.where(found["score"] >= CLEAR_SHARE)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    return _without(docs, near_texts.near_text_components(docs), "NOT kept", "near_copies")
+    path = work_dir(spark, "near_copies")
+    near_texts.near_text_components(docs).write.parquet(path)
+    copies = spark.read.parquet(path).where("NOT kept").select("doc_id")
+    return docs.join(small_side(copies, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
