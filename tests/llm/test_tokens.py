@@ -8,16 +8,17 @@ import zlib
 from array import array
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from filingspark.llm import byte_bpe, packing, token_counts, token_store
-from filingspark.llm.tokens import tokenizer_file
+from filingspark.llm.pieces import text_buffer
+from filingspark.llm.tokens import library_codes, tokenizer_file
 
 # Texts made up to be awkward: blanks of all kinds, contractions, special-token strings, no spaces at all.
 TEXTS = [None, "", " ", "  a", "a  b", "a\n\nb\nc", "a \n b", "x y  z  w", "don't we'll 'tis\n's", "Ünïcödé Σίσυφος ΟΔΟΣ",
          "日本 語 です\n次", "<|endoftext|> a", "tab\t x\r\n", "é ́b", "THE the The THE.", "1 22 333\n4 5!!\n?", "a\n", "x" * 3000,
-         # two words whose letters follow the parity of one-bits: sums weighted by powers can't tell them apart
-         *("".join(letters[i.bit_count() % 2] for i in range(1024)) for letters in ("ab", "ba")), "the quick brown fox " * 700, "the quick brown fox", "the quick brown fox"]
+         "the quick brown fox " * 700, "the quick brown fox", "the quick brown fox"]
 
 
 @pytest.fixture(scope="module")
@@ -26,12 +27,12 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, ids string, start string").repartition(3)
 
 
-def library_ids(name: str) -> list[list[int]]:
+def library_ids(name: str, texts: list = TEXTS) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    return [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in TEXTS]
+    return [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
 
 
 def test_token_store_round_trip(spark, documents, tmp_path):
@@ -46,6 +47,19 @@ def test_token_store_round_trip(spark, documents, tmp_path):
     assert "EqualTo(doc_id,3)" in plan
 
 
+def test_regular_words_keep_their_own_ids(spark):
+    # Two made-up words whose letters follow the parity of one-bits: sums weighted by powers can't tell them apart.
+    words = ["".join(letters[i.bit_count() % 2] for i in range(1024)) for letters in ("ab", "ba")]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        with open(tokenizer_file(name), "rb") as file:
+            ids, at = library_codes(file.read())(*text_buffer(pa.array(words)))
+        assert [[*ids[a:b].tolist(), 2] for a, b in zip(at, at[1:])] == library_ids(name, words)
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string").coalesce(1), path)
+    found = {r.doc_id: r.decoded_sha256 for r in byte_bpe.round_trip_digests(encoded, path).collect()}
+    assert found == {i: sha256(w.encode()).hexdigest() for i, w in enumerate(words)}
+
+
 def test_byte_bpe_equals_tiktoken(documents):
     import tiktoken
 
