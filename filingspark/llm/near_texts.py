@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 PARITY_BITS = 512
 PIVOT_ROUNDS = 3
 PIVOTS = 8
+# Bytes of text whose sets are made at once.
+SLICE_BYTES = 1 << 20
 # Ids up to this number may be broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -95,7 +97,7 @@ def parity(shingles: np.ndarray) -> np.ndarray:
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         sets = shingle_sets(*text_buffer(batch.column(1)))
         with np.errstate(over="ignore"):
             prints = np.array([(x.sum(), mixed(x ^ _FACTORS[0]).sum()) for x in sets], np.uint64).reshape(-1, 2).view(np.int64)
@@ -107,7 +109,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         sets = shingle_sets(*text_buffer(batch.column(1)))
         yield pa.record_batch({"doc_id": batch.column(0), "shingles": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))})
 

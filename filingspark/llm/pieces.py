@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 # Bytes of text handled at once; a single longer text is handled whole.
 SLICE_BYTES = 4 << 20
+STRETCH_BYTES = 1 << 15
 
 _rng = np.random.default_rng(20_11)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -126,18 +127,23 @@ def piece_hashes(data: np.ndarray, starts: np.ndarray, ignore: np.ndarray | None
 
 def piece_prints(data: np.ndarray, starts: np.ndarray, ignore: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Two 64-bit hashes of each piece, as for :func:`piece_hashes`."""
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    lengths, data = np.diff(starts, append=len(data)), data[starts[0]:]
-    at = starts - starts[0]
-    with np.errstate(over="ignore"):
-        place = (np.arange(1, len(data) + 1, dtype=np.uint64) - np.repeat(at.astype(np.uint64), lengths)) * _STEP
-        drawn = mixed(place ^ _BYTE[data])
-        if ignore is not None:
-            drawn[ignore[data]] = 0
-        first = np.add.reduceat(drawn, at)
-        drawn *= drawn >> np.uint64(31)
-        return mixed(first), np.add.reduceat(drawn, at)
+    n = len(starts)
+    first, second = np.zeros(n, np.uint64), np.zeros(n, np.uint64)
+    # A stretch of pieces at a time, so the numbers drawn stay in the processor's cache.
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), STRETCH_BYTES)), n)).tolist()
+    for i, j in zip([0, *cuts], cuts):
+        if i < j:
+            part = data[starts[i]:starts[j] if j < n else len(data)]
+            at = starts[i:j] - starts[i]
+            begin = np.repeat(at, np.diff(at, append=len(part)))
+            with np.errstate(over="ignore"):
+                drawn = mixed((np.arange(1, len(part) + 1) - begin).view(np.uint64) * _STEP ^ _BYTE[part])
+                if ignore is not None:
+                    drawn[ignore[part]] = 0
+                first[i:j] = np.add.reduceat(drawn, at)
+                drawn *= drawn >> np.uint64(31)
+                second[i:j] = np.add.reduceat(drawn, at)
+    return mixed(first), second
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
