@@ -179,10 +179,10 @@ class PieceCodes:
     get the same ids as a-z.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], fold_case: bool = False, limit: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], fold_case: bool = False, limit: int = 400_000):
         self._encode, self._fold_case, self._limit = encode, fold_case, limit
-        self._known: dict[tuple[int, int], bytes] = {}
-        self._older: dict[tuple[int, int], bytes] = {}
+        self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as uint32, and the n + 1 offsets of each text's ids."""
@@ -197,7 +197,7 @@ class PieceCodes:
             codes, distinct, first = np.arange(len(starts)), hashes, np.arange(len(starts))
         if len(self._known) > self._limit // 2:
             self._known, self._older = {}, self._known
-        keys = list(zip(distinct.tolist(), second[first].tolist()))
+        keys = np.column_stack((distinct, second[first])).view("V16").ravel().tolist()
         found = [self._known.get(key) or self._older.get(key) for key in keys]
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
