@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bytes of text handled at once; a single longer text is handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 STRETCH_BYTES = 1 << 15
 
 _rng = np.random.default_rng(20_11)
