@@ -9,10 +9,13 @@ line of a segment opens a table, and the rest of the segment are its fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingspark.functions.text import path_segment, strip_ws
+from filingspark.schemas import AMOUNT_COLUMNS, SOURCE_COLUMNS
 
 # Declared field types and how each is stored.
 STORAGE_TYPES = {"VARCHAR": "string", "INT": "integer", "MONEY": "decimal(18,2)"}
@@ -60,3 +63,48 @@ def nested_catalog(catalog: DataFrame) -> DataFrame:
     return (tables.groupBy("year", "period")
             .agg(F.sort_array(F.collect_list(F.struct(F.col("table_title").alias("title"),
                                                       "fields"))).alias("tables")))
+
+
+# Columns of the exports that hold whole numbers.
+INT_COLUMNS = ["eyear", "cycle"]
+
+
+def expected_fields(spark: SparkSession) -> DataFrame:
+    """(title, at, name, type) of every column that the ingest binds by position."""
+    rows = [(kind.upper(), at, name, "INT" if name in INT_COLUMNS else "MONEY" if name in AMOUNT_COLUMNS[kind] else "VARCHAR")
+            for kind, names in SOURCE_COLUMNS.items() for at, name in enumerate(names)]
+    return spark.createDataFrame(rows, "title string, at int, name string, type string")
+
+
+def schema_differences(docs: DataFrame) -> DataFrame:
+    """(year, period, table_title, column, problem) for every way in which a layout document departs from the ingest's schema.
+
+    Titles and column names compare without case.  A whole table is 'missing_table' or
+    'unknown_table'; its columns are 'missing_column', 'unknown_column', 'wrong_type' or, where the
+    line can't be read, 'malformed'; a table whose expected columns stand in another order is
+    'wrong_order'.  A repeated column counts at its first place for the order, and each place is checked for its type.
+    """
+    document, table = ["year", "period"], ["year", "period", "title"]
+    expected = F.broadcast(expected_fields(docs.sparkSession))
+    titles = F.broadcast(expected_fields(docs.sparkSession).select("title").distinct())
+    found = layout_catalog(docs).select(*document, F.upper("table_title").alias("title"), "ordinal", "sql_type", "column", F.lower("column").alias("name"))
+    tables = found.select(*table).distinct()
+    periods = docs.select(path_segment("path", 1).alias("year"), path_segment("path", 2).alias("period")).distinct()
+    known = found.join(titles, "title", "left_semi")
+    fields = known.where("sql_type IS NOT NULL").join(expected, ["title", "name"], "left")
+    wanted = tables.join(expected, "title")
+    firsts = fields.where("at IS NOT NULL").groupBy(*table, "at").agg(F.min("ordinal").alias("first"))
+    turned = F.lag("first").over(Window.partitionBy(*table).orderBy("at")) > F.col("first")
+
+    def problem(rows: DataFrame, kind: str, column: str = "CAST(NULL AS STRING)") -> DataFrame:
+        return rows.select(*document, F.col("title").alias("table_title"), F.expr(column).alias("column"), F.lit(kind).alias("problem"))
+
+    parts = [
+        problem(periods.crossJoin(titles).join(tables, table, "left_anti"), "missing_table"),
+        problem(tables.join(titles, "title", "left_anti"), "unknown_table"),
+        problem(wanted.join(fields.select(*table, "name"), [*table, "name"], "left_anti"), "missing_column", "name"),
+        problem(fields.where("at IS NULL"), "unknown_column", "name"),
+        problem(fields.where("type != sql_type"), "wrong_type", "name"),
+        problem(known.where("sql_type IS NULL"), "malformed", "`column`"),
+        problem(firsts.withColumn("turned", turned).where("turned"), "wrong_order")]
+    return reduce(DataFrame.unionByName, parts).distinct()

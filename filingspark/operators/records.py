@@ -74,3 +74,21 @@ def remap(df: DataFrame, column: str, copy_map: dict[str, str],
         return F.struct(*[(build(v) if isinstance(v, dict) else v).alias(k) for k, v in node.items()])
 
     return build(tree)
+
+
+def json_fields(text: str | Column, fields: dict[str, tuple[str, str]]) -> dict[str, Column]:
+    """Fields of JSON texts that follow no common schema, by name.
+
+    ``fields`` maps each name to its dotted path and its type: 'string', or a whole-number type such
+    as 'int'.  A field is null if its path is missing, a parent on it is no object, or its value
+    doesn't fit the type; a whole number written as text counts as that number.
+    """
+    record = F.try_parse_json(text)
+    out = {}
+    for name, (path, kind) in fields.items():
+        at = "$." + path
+        found = F.schema_of_variant(F.try_variant_get(record, at, "variant"))
+        value = F.try_variant_get(record, at, "string")
+        fits = found == "STRING" if kind == "string" else value.rlike(r"\A-?[0-9]+\z") & found.isin("STRING", "BIGINT")
+        out[name] = F.when(fits, value.try_cast(kind)).alias(name)
+    return out

@@ -68,7 +68,8 @@ def ingest_filing_exports(spark: SparkSession, root: str, out: str | None = None
     dynamic partition overwrite, and only then their counts to
     ``out/_ingested``.  A run stopped half-way rebuilds the unrecorded
     groups on restart, which replaces their partitions instead of appending
-    twice.  Returns accepted, rejected and dropped counts per filing type,
+    twice.  ``force`` replaces the tables as a whole, so nothing stays that
+    the source no longer has.  Returns accepted, rejected and dropped counts per filing type,
     year and period.
     """
     out = out or work_dir(spark, "ingest_filing_exports")
@@ -83,13 +84,13 @@ def ingest_filing_exports(spark: SparkSession, root: str, out: str | None = None
     for kind, rows in raw.items():
         todo = small_side(counts.filter(F.col("filing_type") == kind).select("year", "period"))
         rows = rows.join(todo, ["year", "period"], "left_semi")
-        write_table(typed_rows(rows, kind), f"{out}/{kind}", ["year", "period"])
+        write_table(typed_rows(rows, kind), f"{out}/{kind}", ["year", "period"], whole=force)
         rejects.append(rejected_rows(rows, kind))
     quarantine = (reduce(DataFrame.unionByName, rejects)
                   .withColumn("reason", F.concat(F.lit("invalid amount in "), F.col("bad_column"))))
     write_table(quarantine.select(*QUARANTINE_SCHEMA.fieldNames()), f"{out}/quarantine",
-                ["filing_type", "year", "period"])
-    write_table(counts, ledger, GROUP, balance=False)
+                ["filing_type", "year", "period"], whole=force)
+    write_table(counts, ledger, GROUP, balance=False, whole=force)
     return read_stored(spark, ledger, COUNTS_SCHEMA)
 
 
