@@ -179,7 +179,7 @@ class PieceCodes:
     get the same ids as a-z.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], fold_case: bool = False, limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], fold_case: bool = False, limit: int = 200_000):
         self._encode, self._fold_case, self._limit = encode, fold_case, limit
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
