@@ -45,7 +45,7 @@ def filing_type_of(name: str | Column) -> Column:
 
 def sql_name(c: str | Column) -> Column:
     """Column-name normalisation: lower-case, each space turned into '_'."""
-    return F.translate(F.lower(F.trim(_col(c))), " ", "_")
+    return F.translate(F.lower(_col(c)), " ", "_")
 
 
 def numeric_order(c: str | Column) -> Column:

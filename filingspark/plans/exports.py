@@ -15,20 +15,23 @@ from filingspark.operators.periods import pending_groups
 from filingspark.plans.inputs import accepted
 from filingspark.schemas import EXPORT_TABLES, raw_schema, typed_schema
 from filingspark.session import work_dir
-from filingspark.sources.exports import rejected_rows, typed_rows
+from filingspark.sources.exports import oversized_amounts, rejected_rows, typed_rows
 from filingspark.sources.sinks import read_stored, store, write_table
-from filingspark.sources.tables import read_exports, read_table
+from filingspark.sources.tables import read_export, read_exports, read_table
 
 K = ["year", "period", "filerid"]
 GROUP = ["filing_type", "year", "period"]
 
 
 def _scan(kind: str):
-    def scan(spark: SparkSession, root: str) -> DataFrame:
+    def scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+        out = out or work_dir(spark, f"scan_{EXPORT_TABLES[kind]}")
+        write_table(oversized_amounts(read_export(spark, root, kind), kind), f"{out}/oversized_amounts")
         return accepted(spark, root, kind)
     scan.__name__ = f"scan_{EXPORT_TABLES[kind]}"
     scan.__doc__ = (f"Accepted {kind} rows with typed amounts; rows without a filer id "
-                    "and rows with bad amount text are left out.")
+                    "and rows with bad amount text are left out.  Valid amounts too large for "
+                    "their column are null there and listed in ``out/oversized_amounts``.")
     return scan
 
 
@@ -64,8 +67,8 @@ def ingest_filing_exports(spark: SparkSession, root: str, out: str | None = None
 
     The (filing type, year, period) groups not yet recorded in
     ``out/_ingested`` (all groups under ``force``) are written: accepted rows
-    to ``out/<type>`` and rejected rows to ``out/quarantine``, both by
-    dynamic partition overwrite, and only then their counts to
+    to ``out/<type>``, rejected rows to ``out/quarantine`` and valid amounts too
+    large for their column to ``out/oversized_amounts``, all by dynamic partition overwrite, and only then their counts to
     ``out/_ingested``.  A run stopped half-way rebuilds the unrecorded
     groups on restart, which replaces their partitions instead of appending
     twice.  ``force`` replaces the tables as a whole, so nothing stays that
@@ -80,12 +83,14 @@ def ingest_filing_exports(spark: SparkSession, root: str, out: str | None = None
     if not force and _exists(spark, ledger):
         counts = counts.join(read_stored(spark, ledger, COUNTS_SCHEMA).select(*GROUP), GROUP, "left_anti")
     counts = store(counts, f"{out}/_staging/counts", balance=False)
-    rejects = []
+    rejects, oversized = [], []
     for kind, rows in raw.items():
         todo = small_side(counts.filter(F.col("filing_type") == kind).select("year", "period"))
         rows = rows.join(todo, ["year", "period"], "left_semi")
         write_table(typed_rows(rows, kind), f"{out}/{kind}", ["year", "period"], whole=force)
         rejects.append(rejected_rows(rows, kind))
+        oversized.append(oversized_amounts(rows, kind))
+    write_table(reduce(DataFrame.unionByName, oversized), f"{out}/oversized_amounts", GROUP, whole=force)
     quarantine = (reduce(DataFrame.unionByName, rejects)
                   .withColumn("reason", F.concat(F.lit("invalid amount in "), F.col("bad_column"))))
     write_table(quarantine.select(*QUARANTINE_SCHEMA.fieldNames()), f"{out}/quarantine",

@@ -55,6 +55,16 @@ def rejected_rows(raw: DataFrame, kind: str) -> DataFrame:
                     bad_value.alias("bad_value")))
 
 
+def oversized_amounts(raw: DataFrame, kind: str) -> DataFrame:
+    """Valid amounts of accepted rows that are too large for their typed
+    column, where they are null: (filing_type, year, period, filerid,
+    source_file, line_no, column, text)."""
+    amounts = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in AMOUNT_COLUMNS[kind]])
+    return (raw.filter(accepted_filter(kind))
+            .select(F.lit(kind).alias("filing_type"), "year", "period", "filerid", "source_file", "line_no", F.inline(amounts))
+            .filter(F.col("text").isNotNull() & to_money("text").isNull()))
+
+
 def status_counts(raw: DataFrame, kind: str) -> DataFrame:
     """Accepted, rejected and dropped row counts per year and period."""
     status = row_status(kind)

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from filingspark.plans import versions as V
-from filingspark.plans.exports import ingest_filing_exports, stored_typed
+from filingspark.plans.exports import ingest_filing_exports, scan_debt_rows, stored_typed
 from filingspark.schemas import EXPORT_TABLES, raw_schema
 
 
@@ -57,3 +57,15 @@ def test_forced_ingest_keeps_nothing_that_is_gone(spark, tmp_path):
     assert {(r.period, r.accepted, r.rejected) for r in found.collect()} == {("1", 1, 0), ("3", 2, 0)}
     assert spark.read.schema("line_no long").parquet(f"{out}/quarantine").count() == 0
     assert {r.period for r in stored_typed(spark, out, "debt").collect()} == {"1", "3"}
+
+
+def test_amounts_too_large_for_their_column_are_listed(spark, tmp_path):
+    huge = "12345678901234567.5"
+    for kind, frame in _raw(spark, [("1", "a", huge), ("1", "b", "9999999999999999.99"), ("1", "c", "x")]).items():
+        frame.write.parquet(str(tmp_path / f"{EXPORT_TABLES[kind]}.parquet"))
+    out = str(tmp_path / "out")
+    assert {r.filerid: r.dbtamt for r in scan_debt_rows(spark, str(tmp_path), out).collect()} == {"a": None, "b": Decimal("9999999999999999.99")}
+    ingest_filing_exports(spark, str(tmp_path), f"{out}/ingest")
+    for folder in (out, f"{out}/ingest"):
+        found = spark.read.parquet(f"{folder}/oversized_amounts").collect()
+        assert [(r.filing_type, r.source_file, r.line_no, r.column, r.text) for r in found] == [("debt", "d", 0, "dbtamt", huge)]
