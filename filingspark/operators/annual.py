@@ -31,16 +31,10 @@ METRIC_COLUMNS = list(SUMMARY_METRICS.values())
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Each filer's most recent fetch (ties broken by the larger page id).
-
-    The choice is made on the small columns alone; the pages themselves are
-    then kept by a semi-join on the chosen ids.
-    """
-    chosen = (pages.groupBy("filer_id")
-              .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-              .select("page_id"))
-    return (pages.select("page_id", "filer_id", "fetched_at", "html")
-            .join(chosen, "page_id", "left_semi"))
+    """Id of each filer's most recent fetch (ties go to the larger page id)."""
+    return (pages.groupBy("filer_id")
+            .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+            .select("page_id"))
 
 
 def money_text(c: str | Column) -> Column:
@@ -57,13 +51,10 @@ def money_text(c: str | Column) -> Column:
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Raw cells and page status of every filer's latest page.
 
-    Parsing is CPU-bound Python, so the chosen pages are spread over a
-    fixed number of tasks (twice the cluster's cores) rather than left in
-    however few partitions the scan or AQE would give them.
+    Pages are parsed in the tasks that read them, and the latest ones are
+    picked among the small cells, so no page text is ever shuffled.
     """
-    spark = pages.sparkSession
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    return summary_page_cells(latest_pages(pages).repartition(tasks))
+    return summary_page_cells(pages).join(latest_pages(pages), "page_id", "left_semi")
 
 
 def summary_cells(parsed: DataFrame) -> DataFrame:

@@ -174,32 +174,21 @@ def band_subtotals(contrib: DataFrame, periods: DataFrame | None = None) -> Data
             .withColumn("subtotal", (F.col("pac") + F.col("other")).cast(MONEY)))
 
 
-# The thirteen stored report tables: name and the cover-page columns they
-# hold.  Item A, Box 1 and Box 4 come from one source each; Boxes 2 and 3 are
-# stored with their committee and other parts; Items B-E build on the boxes.
-REPORT_TABLES = {
-    "amount_brought_from_last_report": ["amt_brought_fwd"],
-    "total_under_50": ["under_50"],
-    "total_50_250_pac": ["pac"],
-    "total_50_250_other": ["other"],
-    "total_50_250": ["pac", "other", "subtotal"],
-    "total_over_250_pac": ["pac"],
-    "total_over_250_other": ["other"],
-    "total_over_250": ["pac", "other", "subtotal"],
-    "total_other_receipts": ["other_rcpt"],
+# Stored tables with one row per filer row: all of its columns, and these amounts.
+# Each table holds the amounts of the one before it as well.
+FILER_TABLES = {
     "total_monetary_contrib_and_receipt": ["under_50", "from_50_to_250", "over_250",
                                            "other_rcpt", "total_mon"],
-    "total_funds_available": ["amt_brought_fwd", "total_mon", "total_funds_avail"],
-    "total_expenditures": ["total_exp"],
-    "ending_cash_balance": ["total_funds_avail", "total_exp", "ending_cash_bal"],
+    "total_funds_available": ["amt_brought_fwd", "total_funds_avail"],
+    "ending_cash_balance": ["total_exp", "ending_cash_bal"],
 }
 
 
-def report_tables(totals: DataFrame) -> dict[str, DataFrame]:
-    """The thirteen report tables from per-key totals (with boxes added).
+def key_tables(totals: DataFrame) -> dict[str, DataFrame]:
+    """The ten report tables with one row per key, from per-key totals.
 
-    Tables of a single source hold the keys having rows of that source;
-    Items B, C and E hold one row per filer row, as the cover page does.
+    Item A, Item D, Box 1 and Box 4 come from one source each and hold the keys having rows of
+    it; Boxes 2 and 3 are stored with their committee and other parts.
     """
     t = totals
     out = {
@@ -218,8 +207,10 @@ def report_tables(totals: DataFrame) -> dict[str, DataFrame]:
         out[f"total_{name}"] = (t.filter(f"n_{pac} + n_{other} > 0")
                                 .select(*K, pac_v.alias("pac"), other_v.alias("other"),
                                         (pac_v + other_v).cast(MONEY).alias("subtotal")))
-    rows = per_filer_row(t)
-    for name in ["total_monetary_contrib_and_receipt", "total_funds_available",
-                 "ending_cash_balance"]:
-        out[name] = rows.select(*K, *REPORT_TABLES[name])
-    return {name: out[name] for name in REPORT_TABLES}
+    return out
+
+
+def filer_amounts(filer: DataFrame, totals: DataFrame) -> DataFrame:
+    """Accepted filer rows of the periods in ``totals``, with all amounts of ``FILER_TABLES``."""
+    amounts = [c for columns in FILER_TABLES.values() for c in columns]
+    return filer.join(totals.select(*K, *amounts), K).select(*filer.columns, *amounts)

@@ -76,23 +76,32 @@ def read_record_documents(documents: DataFrame, schema: T.StructType) -> DataFra
 
 
 def summary_documents(cells: DataFrame) -> DataFrame:
-    """One ``{label: {metric: value}}`` document per filer and year."""
-    inner = (cells.groupBy("filer_id", "year", "label")
-             .agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics")))
-    return (inner.groupBy("filer_id", "year")
-            .agg(F.map_from_entries(F.collect_list(F.struct("label", "metrics"))).alias("doc")))
+    """One ``{label: {metric: value}}`` document per filer and year.
+
+    A page may repeat a label or a metric.  The document takes one cell of
+    each pair, and ``repeats`` lists the others.
+    """
+    keys = ["filer_id", "year"]
+    values = cells.groupBy(*keys, "label", "metric").agg(F.collect_list(F.struct("value")).alias("values"))
+    others = F.transform(F.slice("values", 2, F.size("values")),
+                         lambda v: F.struct("label", "metric", v["value"].alias("value")))
+    inner = (values.groupBy(*keys, "label")
+             .agg(F.map_from_entries(F.collect_list(F.struct("metric", F.col("values")[0]["value"]))).alias("metrics"),
+                  F.flatten(F.collect_list(others)).alias("repeats")))
+    return (inner.groupBy(*keys)
+            .agg(F.map_from_entries(F.collect_list(F.struct("label", "metrics"))).alias("doc"),
+                 F.flatten(F.collect_list("repeats")).alias("repeats")))
 
 
-SUMMARY_DOC_SCHEMA = T.StructType([
-    T.StructField("filer_id", T.StringType()),
-    T.StructField("doc", T.MapType(T.StringType(), T.MapType(T.StringType(), T.DecimalType(18, 2)))),
-    T.StructField("year", T.StringType())])
+SUMMARY_DOC_SCHEMA = ("filer_id string, doc map<string, map<string, decimal(18,2)>>, "
+                      "repeats array<struct<label: string, metric: string, value: decimal(18,2)>>, year string")
 
 
 def summary_cells_of(docs: DataFrame) -> DataFrame:
-    """Cells back out of summary documents."""
+    """Cells back out of summary documents, repeated ones included."""
     labels = docs.select("filer_id", "year", F.explode("doc").alias("label", "metrics"))
-    return labels.select("filer_id", "year", "label", F.explode("metrics").alias("metric", "value"))
+    cells = labels.select("filer_id", "year", "label", F.explode("metrics").alias("metric", "value"))
+    return cells.unionByName(docs.select("filer_id", "year", F.inline("repeats")))
 
 
 def roundtrip_flags(original: DataFrame, restored: DataFrame, keys: list[str],

@@ -15,6 +15,13 @@ from filingspark.sources.sinks import store, write_table
 K = C.K
 
 
+# The thirteen stored report tables, in the order of the cover page.
+REPORT_TABLES = [
+    "amount_brought_from_last_report", "total_under_50", "total_50_250_pac", "total_50_250_other",
+    "total_50_250", "total_over_250_pac", "total_over_250_other", "total_over_250",
+    "total_other_receipts", "total_monetary_contrib_and_receipt", "total_funds_available",
+    "total_expenditures", "ending_cash_balance"]
+
 # Columns of each required type that the cover page reads.
 COVER_INPUTS = {
     "filer": K + ["beginning", "monetary", "inkind"],
@@ -52,11 +59,14 @@ def cover_page_report(spark: SparkSession, root: str, out: str | None = None) ->
 
     Stores, under ``out``: ``missing_filings`` (the types absent from each
     incomplete period), ``key_totals`` (one row per filer and period) and
-    the thirteen report tables projected from it, all partitioned by year
-    and period, so a rebuild replaces only the periods it writes.  The
-    totals are clustered by period once when stored, so the thirteen
-    projections write well-sized files without another shuffle.  Returns the cover page, one row per
-    accepted filer row, read from the stored totals.
+    the thirteen report tables, all partitioned by year and period, so a
+    rebuild replaces only the periods it writes.  Ten tables are projected
+    from the totals.  Those of Items B, C and E hold every filer row with
+    all its columns; Item E's has the amounts of the others too, so it is
+    joined and stored first and they are projected from it.  What is
+    projected is clustered by period already and needs no other shuffle.
+    Returns the cover page, one row per accepted filer row, read from the
+    stored totals.
     """
     out = out or work_dir(spark, "cover_page_report")
     raw = required_raw(spark, root)
@@ -65,7 +75,15 @@ def cover_page_report(spark: SparkSession, root: str, out: str | None = None) ->
     t = _inputs(spark, root)
     per_key = C.key_totals(C.stacked_measures(t["filer"], t["contrib"], t["receipt"], t["expense"]))
     totals = store(C.with_boxes(C.gate(per_key, periods)), f"{out}/key_totals", ["year", "period"])
-    for name, table in C.report_tables(totals).items():
+    tables = C.key_tables(totals)
+    filer = accepted(spark, root, "filer")
+    *others, last = C.FILER_TABLES
+    rows = store(C.filer_amounts(filer, totals), f"{out}/report/{last}", ["year", "period"])
+    columns = filer.columns
+    for name in others:
+        columns = columns + C.FILER_TABLES[name]
+        tables[name] = rows.select(*columns)
+    for name, table in tables.items():
         write_table(table, f"{out}/report/{name}", ["year", "period"], balance=False)
     return C.per_filer_row(totals).select(*C.COVER_COLUMNS)
 
@@ -75,7 +93,7 @@ def report_set_tables(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or work_dir(spark, "report_set_tables")
     cover_page_report(spark, root, out)
     parts = []
-    for name in C.REPORT_TABLES:
+    for name in REPORT_TABLES:
         stored = spark.read.parquet(f"{out}/report/{name}")
         parts.append(stored.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
                      .select(F.lit(name).alias("table_name"), F.lit(f"{out}/report/{name}").alias("path"),

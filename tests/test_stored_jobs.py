@@ -5,8 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from filingspark.operators.documents import SUMMARY_DOC_SCHEMA, roundtrip_flags, summary_cells_of, summary_documents
 from filingspark.operators.exports import ingest_counts
-from filingspark.plans import documents, exports
+from filingspark.plans import cover, documents, exports
+from filingspark.plans.inputs import accepted
 from filingspark.schemas import EXPORT_TABLES
 from filingspark.sources.sinks import read_stored
 from filingspark.sources.tables import read_exports
@@ -101,3 +103,34 @@ def test_each_group_is_one_json_array(spark, tmp_path):
             groups.append((records[0]["filerid"], len(records)))
     assert files > 1
     assert sorted(groups) == sorted((r.filerid, r.n_records) for r in found if r.filing_type == "expense")
+
+
+def test_repeated_cells_are_stored_and_read_back(spark):
+    # Made-up cells: a label that appears twice and a metric that appears twice.
+    rows = [("f1", "2014", "1", "total", 5), ("f1", "2014", "1", "total", 7), ("f1", "2014", "1", "total", None),
+            ("f1", "2014", "2", "total", 9), ("f2", "2014", "1", "total", 1)]
+    cells = spark.createDataFrame(rows, "filer_id string, year string, label string, metric string, value int")
+    cells = cells.withColumn("value", F.col("value").cast("decimal(18,2)"))
+    path = f"{_fresh_dir()}/documents"
+    summary_documents(cells).write.option("ignoreNullFields", "false").json(path)
+    stored = spark.read.schema(SUMMARY_DOC_SCHEMA).json(path)
+    assert {r.filer_id: (len(r.doc), len(r.repeats)) for r in stored.collect()} == {"f1": (2, 2), "f2": (1, 0)}
+    same = roundtrip_flags(cells, summary_cells_of(stored), ["filer_id", "year"], cells.columns)
+    assert _rows(same) == [("f1", "2014", 4, True), ("f2", "2014", 1, True)]
+
+
+def test_stored_filer_tables_hold_whole_filer_rows(spark, odd_root):
+    out = _fresh_dir()
+    listed = {r.table_name: r.n_rows for r in cover.report_set_tables(spark, odd_root, out).collect()}
+    assert len(listed) == 13
+    filer = accepted(spark, odd_root, "filer").join(cover.complete_periods(spark, odd_root), ["year", "period"], "left_semi")
+    keys = ["year", "period", "filerid"]
+    want = filer.select(*accepted(spark, odd_root, "filer").columns)
+    for name, job in (("total_monetary_contrib_and_receipt", cover.monetary_receipts_total),
+                      ("total_funds_available", cover.funds_available), ("ending_cash_balance", cover.ending_cash_balance)):
+        stored = read_stored(spark, f"{out}/report/{name}", spark.read.parquet(f"{out}/report/{name}").schema)
+        stored = stored.withColumns({c: F.col(c).cast("string") for c in keys})
+        assert stored.count() == listed[name] == want.count() > 0
+        assert stored.select(*want.columns).exceptAll(want).isEmpty()
+        amounts = job(spark, odd_root)
+        assert stored.select(*amounts.columns).exceptAll(amounts).isEmpty()

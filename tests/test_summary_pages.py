@@ -82,3 +82,10 @@ def test_cells_match_independent_reading(spark, dataset):
     got = {(r.filer_id, r.year, r.label, r.metric): r.value for r in rows}
     assert len(rows) == len(got)
     assert got == want
+
+
+def test_page_text_is_not_shuffled(spark):
+    cells = annual.summary_cells(spark, data_root("sf0.001"))
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    parsing = plan[plan.index("MapInArrow"):]
+    assert "Repartition" not in parsing and "Join" not in parsing.split("Relation")[0]
