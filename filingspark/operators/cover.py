@@ -30,8 +30,8 @@ _MEASURES = {
 }
 
 
-def _narrow(df: DataFrame, src: str, **measures: Column) -> DataFrame:
-    cols = [F.col(c) for c in K] + [F.lit(src).alias("src")]
+def _narrow(df: DataFrame, by: list[str], src: str, **measures: Column) -> DataFrame:
+    cols = [F.col(c) for c in by] + [F.lit(src).alias("src")]
     for name, dtype in _MEASURES.items():
         if name == "src":
             continue
@@ -54,19 +54,19 @@ def gate(df: DataFrame, periods: DataFrame | None) -> DataFrame:
 
 def stacked_measures(filer: DataFrame | None = None, contrib: DataFrame | None = None,
                      receipt: DataFrame | None = None,
-                     expense: DataFrame | None = None) -> DataFrame:
-    """Accepted typed rows of the given types as one narrow ``K``-keyed frame."""
+                     expense: DataFrame | None = None, by: list[str] = K) -> DataFrame:
+    """Accepted typed rows of the given types as one narrow frame keyed ``by`` columns."""
     parts = []
     if filer is not None:
-        parts.append(_narrow(filer, "filer", beginning=F.col("beginning"),
+        parts.append(_narrow(filer, by, "filer", beginning=F.col("beginning"),
                              monetary=F.col("monetary")))
     if contrib is not None:
-        parts.append(_narrow(contrib, "contrib", section=F.col("section"),
+        parts.append(_narrow(contrib, by, "contrib", section=F.col("section"),
                              contrib_total=null_sum("contamt1", "contamt2", "contamt3")))
     if receipt is not None:
-        parts.append(_narrow(receipt, "receipt", recamt=F.col("recamt")))
+        parts.append(_narrow(receipt, by, "receipt", recamt=F.col("recamt")))
     if expense is not None:
-        parts.append(_narrow(expense, "expense", expamt=F.col("expamt")))
+        parts.append(_narrow(expense, by, "expense", expamt=F.col("expamt")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -74,8 +74,8 @@ def _count(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def key_totals(stacked: DataFrame) -> DataFrame:
-    """One aggregate row per ``K`` with every cover-page sum and presence count."""
+def key_totals(stacked: DataFrame, by: list[str] = K) -> DataFrame:
+    """One aggregate row per key with every cover-page sum and presence count."""
     src, section = F.col("src"), F.col("section")
     aggs = [
         _count(src == "filer").alias("n_filer"),
@@ -89,7 +89,7 @@ def key_totals(stacked: DataFrame) -> DataFrame:
     for s in ["IA", "IB", "IC", "ID"]:
         aggs.append(_count((src == "contrib") & (section == s)).alias(f"n_{s}"))
         aggs.append(money_sum(F.when(section == s, F.col("contrib_total"))).alias(f"t_{s}"))
-    return stacked.groupBy(*K).agg(*aggs)
+    return stacked.groupBy(*by).agg(*aggs)
 
 
 def with_boxes(totals: DataFrame) -> DataFrame:

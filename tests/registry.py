@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from filingspark.plans import analysis, annual, checks, cover, documents, exports, portal, trends
+from filingspark.plans import analysis, annual, audit, checks, cover, documents, exports, portal, trends
 
-MODULES = [cover, exports, annual, portal, checks, analysis, documents, trends]
+MODULES = [cover, exports, annual, portal, checks, analysis, documents, trends, audit]
 
 
 def jobs() -> dict:
