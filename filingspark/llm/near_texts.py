@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingspark.llm.links import components
-from filingspark.llm.pieces import LOWER, mixed, piece_hashes, text_buffer, text_slices
+from filingspark.llm.pieces import LOWER, mixed, piece_hashes, small_batches, text_buffer, text_slices
 from filingspark.operators.joins import small_side
 from filingspark.session import work_dir
 
@@ -178,7 +178,8 @@ def near_text_components(documents: DataFrame, percent: int = 75) -> DataFrame:
     texts = documents.select("doc_id", "text")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     profiles = stored(texts.mapInArrow(_profiles, "doc_id long, n_shingles long, print_a long, print_b long, parity array<long>, signature array<int>"), "profiles")

@@ -11,17 +11,19 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text handled at once; a single longer text is handled whole.
 SLICE_BYTES = 2 << 20
 STRETCH_BYTES = 1 << 15
+BATCH_ROWS = 1000
 
 _rng = np.random.default_rng(20_11)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -53,6 +55,21 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
+    """Jobs run in this block send at most ``rows`` rows to Python at once.
+
+    Spark holds a batch of whole texts several times over, outside its heap and in the Python worker.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in parts of about ``limit`` bytes of text, so memory doesn't follow the batch size."""
     for batch in batches:
