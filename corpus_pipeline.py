@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.llm import languages, near_texts, packing, quality
+from filingspark.llm.pieces import small_batches
 from filingspark.llm.queries import END_ID, GOOD_SCORE, SEQUENCE_TOKENS, table
 from filingspark.llm.tokens import tokenizer_file
 from filingspark.operators.joins import small_side
@@ -46,7 +47,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of all documents that are left in training sequences."""
     path = work_dir(spark, "sequences")
-    packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS).write.parquet(path)
+    with small_batches(spark):
+        packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS).write.parquet(path)
     return packing.pack(spark.read.parquet(path), ["doc_id", "piece", "ids_crc32"], SEQUENCE_TOKENS)
 
 
