@@ -38,7 +38,7 @@ _GRAM = _rng.integers(1, 1 << 63, (max(GRAMS), 256), dtype=np.uint64)
 
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of all words (letters in a row), the offsets of each text's words, and each distinct word's
-    features as rows of (word, bucket)."""
+    features as two rows, words and buckets."""
     letter = _WORD[data]
     begins = letter.copy()
     begins[1:] &= ~letter[:-1]
@@ -56,13 +56,13 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     spaced[gathered(np.arange(len(spaced)), begin + 1, size)] = gathered(data, starts[first], size)
     word, place = np.repeat(np.arange(len(size)), size + 2), np.arange(len(spaced))
     end = (begin + size + 2)[word]
-    parts = [np.column_stack((np.arange(len(size)), (distinct % np.uint64(BUCKETS)).astype(np.int64)))]
+    parts = [np.stack((np.arange(len(size)), (distinct % np.uint64(BUCKETS)).astype(np.int64)))]
     with np.errstate(over="ignore"):
         for n in GRAMS:
             fits = np.flatnonzero(place + n <= end)
             total = sum((_GRAM[j][spaced[fits + j]] for j in range(n)), np.full(len(fits), n, np.uint64))
-            parts.append(np.column_stack((word[fits], (mixed(total) % np.uint64(BUCKETS)).astype(np.int64))))
-    return codes, np.searchsorted(starts, offsets), np.concatenate(parts)
+            parts.append(np.stack((word[fits], (mixed(total) % np.uint64(BUCKETS)).astype(np.int64))))
+    return codes, np.searchsorted(starts, offsets), np.concatenate(parts, axis=1)
 
 
 def _scaled(x: np.ndarray) -> np.ndarray:
@@ -78,25 +78,33 @@ def forward(moves: np.ndarray, emissions: np.ndarray, first: np.ndarray) -> np.n
     """
     n, k = emissions.shape
     blocks = -(-n // BLOCK)
-    emissions = np.concatenate((emissions, np.ones((blocks * BLOCK - n, k)))).reshape(blocks, BLOCK, 1, k)
-    first = np.concatenate((first, np.zeros(blocks * BLOCK - n, bool))).reshape(blocks, BLOCK, 1, 1)
+    # Place in the block comes first and the blocks last, so every step runs along all blocks at once.
+    seen = np.ones((k, blocks * BLOCK))
+    seen[:, :n] = emissions.T
+    seen = np.ascontiguousarray(seen.reshape(k, blocks, BLOCK).transpose(2, 0, 1))
+    begins = np.flatnonzero(first)
+    begins = [begins[begins % BLOCK == t] // BLOCK for t in range(BLOCK)]
 
     def moved(x: np.ndarray, t: int) -> np.ndarray:
-        return _scaled(np.where(first[:, t], x.sum(axis=2, keepdims=True) / k, x @ moves) * emissions[:, t])
+        y = moves.T @ x
+        y[..., begins[t]] = x[..., begins[t]].sum(axis=1, keepdims=True) / k
+        y *= seen[t]
+        y /= y.sum(axis=(0, 1))
+        return y
 
-    product = np.broadcast_to(np.eye(k), (blocks, k, k))
+    product = np.repeat(np.eye(k)[..., None], blocks, axis=2)
     for t in range(BLOCK):
         product = moved(product, t)
-    message, entering = np.full(k, 1 / k), np.empty((blocks, 1, k))
+    message, entering = np.full(k, 1 / k), np.empty((1, k, blocks))
     for b in range(blocks):
-        entering[b, 0] = message
-        message = message @ product[b]
+        entering[0, :, b] = message
+        message = message @ product[..., b]
         message = message / message.sum()
-    out = np.empty((blocks, BLOCK, k))
+    out = np.empty((BLOCK, k, blocks))
     for t in range(BLOCK):
         entering = moved(entering, t)
-        out[:, t] = entering[:, 0]
-    return out.reshape(-1, k)[:n]
+        out[t] = entering[0]
+    return out.transpose(2, 0, 1).reshape(blocks * BLOCK, k)[:n]
 
 
 @dataclass
@@ -109,8 +117,8 @@ class RandomField:
 
     def emissions(self, features: np.ndarray, words: int) -> np.ndarray:
         """Weight of each label for each distinct word."""
-        own = self.weights[features[:, 1]]
-        total = np.stack([np.bincount(features[:, 0], own[:, i], minlength=words) for i in range(own.shape[1])], axis=1)
+        word, bucket = features
+        total = np.stack([np.bincount(word, own.take(bucket), minlength=words) for own in np.ascontiguousarray(self.weights.T)], axis=1)
         return np.exp(total - total.max(axis=1, keepdims=True)) + 1e-12
 
     def messages(self, emissions: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +143,7 @@ def fitted(texts: list[str], labels: list[str]) -> RandomField:
     order = order[order < len(codes)]
     codes, gold, n, k = codes[order], gold[order], len(order), len(names)
     first = np.arange(n) % (SPAN_WORDS * 20) == 0
-    words = int(features[:, 0].max()) + 1 if len(features) else 0
+    words = int(features[0].max()) + 1 if features.size else 0
     field = RandomField(names, np.zeros((BUCKETS, k)), np.zeros((k, k)))
     truth, inner = np.eye(k)[gold], ~first[1:]
     went = np.zeros((k, k))
@@ -146,8 +154,8 @@ def fitted(texts: list[str], labels: list[str]) -> RandomField:
         error, moves = chances - truth, np.exp(field.moves)
         left, right = before[:-1][inner], after[1:][inner]
         pairs = (left / ((left @ moves) * right).sum(axis=1, keepdims=True)).T @ right * moves
-        by_word = np.stack([np.bincount(codes, error[:, i], minlength=words) for i in range(k)], axis=1)[features[:, 0]]
-        slope = np.stack([np.bincount(features[:, 1], by_word[:, i], minlength=BUCKETS) for i in range(k)], axis=1)
+        by_word = [np.bincount(codes, error[:, i], minlength=words) for i in range(k)]
+        slope = np.stack([np.bincount(features[1], x.take(features[0]), minlength=BUCKETS) for x in by_word], axis=1)
         adam.step([slope / n + 1e-6 * field.weights, (pairs - went) / n + 1e-6 * field.moves])
     return field
 
