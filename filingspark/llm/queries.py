@@ -44,7 +44,10 @@ def shards(spark: SparkSession, root: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = table(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
-    dealt = sharding.shard_by_size(rows, "doc_id", "doc_id", "size", SHARDS)
+    # Sharding passes over its rows several times; stored, the texts are read only once.
+    path = work_dir(spark, "shards")
+    rows.write.parquet(path)
+    dealt = sharding.shard_by_size(spark.read.parquet(path), "doc_id", "doc_id", "size", SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
 
