@@ -3,6 +3,8 @@ and expenditures."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,11 +144,15 @@ def section_band_mismatch(contrib: DataFrame) -> DataFrame:
 
 
 def approx_distinct_contributors(contrib: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct contributors per filer and year (HyperLogLog++ with
-    relative standard deviation ``rsd``); the row count is exact."""
+    """Estimated distinct contributors per filer and year (HyperLogLog sketches
+    with relative standard deviation ``rsd``); the row count is exact.
+
+    A sketch grows with what it has seen, so the many filers with few
+    contributors take little memory.
+    """
     key = F.when(F.col("contributor").isNotNull(), name_key("contributor"))
     return (contrib.groupBy("filerid", "year")
-            .agg(F.approx_count_distinct(key, rsd).cast("double").alias("estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, registers)).cast("double").alias("estimate"),
                  F.count(F.lit(1)).alias("n_rows"),
                  F.count(key).alias("_named"))
             .filter(F.col("_named") > 0).drop("_named"))

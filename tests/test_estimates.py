@@ -45,3 +45,8 @@ def test_section_inference_holds_out_well(spark, small_root):
     hits = sum(r.proposed_section == r.section for r in rows)
     majority = collections.Counter(r.section for r in rows).most_common(1)[0][1]
     assert hits >= majority
+
+
+def test_few_contributors_take_a_small_sketch(spark, small_root):
+    plan = analysis.approx_distinct_contributors(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "MS[0]" not in plan  # no full set of registers in every group
