@@ -32,8 +32,18 @@ ANCHOR_SCHEMA = (
     "in_list_text boolean, in_list_subtitle boolean, in_outer_table boolean")
 
 
-def _summary_batches(batches):
+# Pages parsed before their rows are handed back.
+PAGES_AT_ONCE = 100
+
+
+def _few_pages(batches):
     for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
+
+def _summary_batches(batches):
+    for batch in _few_pages(batches):
         cols = {n: [] for n in ["page_id", "filer_id", "status", "pair", "year", "row", "label",
                                 "col", "metric_name", "value_text"]}
         page_ids = batch.column("page_id").to_pylist()
@@ -76,7 +86,7 @@ _ANCHOR_ARROW = pa.schema([
 
 
 def _anchor_batches(batches):
-    for batch in batches:
+    for batch in _few_pages(batches):
         cols = {f.name: [] for f in _ANCHOR_ARROW}
         for fetch_id, page in zip(batch.column("fetch_id").to_pylist(),
                                   batch.column("html").to_pylist()):

@@ -5,6 +5,8 @@ from decimal import Decimal, InvalidOperation
 
 import pytest
 
+import pyarrow as pa
+
 from filingspark.plans import annual
 from filingspark.sources.tables import read_table
 from tests.conftest import data_root
@@ -12,6 +14,7 @@ from tests.conftest import data_root
 DIV = re.compile(r'<div id="ctl00_ContentPlaceHolder1_divCFSummary">(.*?)</div>', re.S)
 TABLE = re.compile(r"<table[^>]*>(.*?)</table>", re.S)
 TAG = re.compile(r"<[^>]+>")
+from filingspark.sources.documents import _summary_batches
 
 
 def rows_of(table_html):
@@ -89,3 +92,10 @@ def test_page_text_is_not_shuffled(spark):
     plan = cells._jdf.queryExecution().optimizedPlan().toString()
     parsing = plan[plan.index("MapInArrow"):]
     assert "Repartition" not in parsing and "Join" not in parsing.split("Relation")[0]
+
+
+def test_rows_are_handed_back_after_a_few_pages():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(250)), "filer_id": ["f"] * 250, "html": ["<p>no summary</p>"] * 250})
+    found = list(_summary_batches([pages]))
+    assert [batch.num_rows for batch in found] == [100, 100, 50]
+    assert [i for batch in found for i in batch.column("page_id").to_pylist()] == list(range(250))
