@@ -12,6 +12,7 @@ from filingspark.functions.money import money_sum, null_sum
 from filingspark.functions.text import name_key, strip_ws
 from filingspark.operators.joins import small_side
 from filingspark.schemas import COVER_SECTIONS, MONEY
+from filingspark.sources.sinks import store
 
 
 def row_total() -> Column:
@@ -151,6 +152,7 @@ def approx_distinct_contributors(contrib: DataFrame, rsd: float = 0.02) -> DataF
     contributors take little memory.
     """
     key = F.when(F.col("contributor").isNotNull(), name_key("contributor"))
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)  # as a power of two
     return (contrib.groupBy("filerid", "year")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, registers)).cast("double").alias("estimate"),
                  F.count(F.lit(1)).alias("n_rows"),
@@ -174,13 +176,15 @@ def amount_quantiles(slots: DataFrame, quantiles: list[float] | None = None,
             .select("section", F.col("q").cast("double"), F.col("value").cast(MONEY), "n"))
 
 
-def identity_clusters(contrib: DataFrame) -> DataFrame:
+def identity_clusters(contrib: DataFrame, folder: str) -> DataFrame:
     """Clusters of contributor records that likely denote one person.
 
     A node is a (name key, five-digit ZIP) pair.  Nodes of the same name are
-    linked when rows of each name the same employer; the links run through
-    one relay vertex per (name, employer), so a common employer never
-    expands into all pairs of its employees' ZIP codes.
+    linked when rows of each name the same employer; each is linked to the
+    least ZIP of its (name, employer), so a common employer never expands
+    into all pairs of its employees' ZIP codes.  Nodes without links, by far
+    the most, are clusters of their own and stay out of the graph.  The links
+    are stored below ``folder``.
     """
     from filingspark.operators.graph import connected_components
 
@@ -189,20 +193,21 @@ def identity_clusters(contrib: DataFrame) -> DataFrame:
                     F.coalesce(F.substring(strip_ws("zipcode"), 1, 5), F.lit("")).alias("zip5"),
                     F.when(F.col("ename").isNotNull(), name_key("ename")).alias("employer_key")))
     nodes = rows.groupBy("name_key", "zip5").agg(F.count(F.lit(1)).alias("n_rows"))
-    node_v = F.struct(F.lit("n").alias("kind"), F.col("name_key").alias("name"), F.col("zip5").alias("part"))
-    emp_v = F.struct(F.lit("e").alias("kind"), F.col("name_key").alias("name"),
-                     F.col("employer_key").alias("part"))
-    edges = (rows.filter(F.col("employer_key").isNotNull())
-             .select(node_v.alias("src"), emp_v.alias("dst")).distinct())
-    cluster_id = F.concat_ws("|", "name_key", "zip5")
-    labels = (nodes.select(node_v.alias("vertex"), cluster_id.alias("label"))
-              .unionByName(edges.select(F.col("dst").alias("vertex"),
-                                        F.lit(None).cast("string").alias("label")).distinct()))
-    comp = connected_components(edges, labels).filter(F.col("vertex.kind") == "n")
-    return (nodes.join(comp.select(F.col("vertex.name").alias("name_key"),
-                                   F.col("vertex.part").alias("zip5"),
-                                   F.col("label").alias("cluster")), ["name_key", "zip5"])
-            .select("name_key", "zip5", "cluster", "n_rows"))
+    shared = (rows.filter(F.col("employer_key").isNotNull())
+              .groupBy("name_key", "employer_key").agg(F.collect_set("zip5").alias("zips"))
+              .filter(F.size("zips") > 1)
+              .select("name_key", F.array_min("zips").alias("least"), F.explode("zips").alias("zip5")))
+
+    def node(part: str) -> Column:
+        return F.struct(F.col("name_key").alias("name"), F.col(part).alias("part"))
+
+    links = store(shared.select(node("zip5").alias("src"), node("least").alias("dst")).distinct(), f"{folder}/links")
+    # The least ZIP is linked to itself, so every linked node is a source.
+    labels = links.select(F.col("src").alias("vertex"), F.concat_ws("|", "src.name", "src.part").alias("label")).distinct()
+    comp = connected_components(links, labels).select(
+        F.col("vertex.name").alias("name_key"), F.col("vertex.part").alias("zip5"), F.col("label").alias("cluster"))
+    return (nodes.join(comp, ["name_key", "zip5"], "left")
+            .select("name_key", "zip5", F.coalesce("cluster", F.concat_ws("|", "name_key", "zip5")).alias("cluster"), "n_rows"))
 
 
 def transfer_components(contrib: DataFrame, directory: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Connected components by alternating large-star and small-star rounds.
 
-Every vertex gets an orderable key: labelled vertices first, ordered by
-label, then relay vertices (null label).  A large-star round links every
-vertex to the least key in its larger neighbours' neighbourhoods; a
+Every vertex gets a number: labelled vertices first, ordered by label, then
+relay vertices (null label).  The rounds carry these numbers alone.  A large-star round links every
+vertex to the least number in its larger neighbours' neighbourhoods; a
 small-star round links every vertex and its smaller neighbours to the least
 of them.  Alternating the two turns each component into a star around its
-least key in a number of rounds logarithmic in the component size (not its
+least number in a number of rounds logarithmic in the component size (not its
 diameter), with every round a group-by and a join over the edge list, never
 a list of all pairs in a component.  Each round's edges are checkpointed to
 the shared checkpoint folder, so the lineage stays one round long.
@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingspark.session import checkpoint_dir
+from filingspark.session import checkpoint_dir, work_dir
+from filingspark.sources.sinks import store
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -49,8 +50,9 @@ def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     Returns ``(vertex, label)``.
     """
     checkpoint_dir(labels.sparkSession)
-    keyed = labels.select("vertex", F.struct(F.col("label").isNull().alias("relay"), F.col("label"),
-                                             F.to_json(F.struct("vertex")).alias("id")).alias("key"))
+    # Stored, since the numbers hold only for one evaluation.
+    keyed = store(labels.select("vertex", "label").orderBy(F.col("label").asc_nulls_last())
+                  .withColumn("key", F.monotonically_increasing_id()), f"{work_dir(labels.sparkSession, 'components')}/vertices")
     keys = keyed.select(F.col("vertex").alias("_v"), "key")
     e = (edges.join(keys.withColumnRenamed("key", "a"), edges["src"] == keys["_v"]).drop("_v")
          .join(keys.withColumnRenamed("key", "b"), F.col("dst") == F.col("_v")).select("a", "b"))
@@ -64,5 +66,8 @@ def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
         e, size = nxt, nxt_size
     root = e.groupBy("a").agg(F.min("b").alias("_m")).select(
         F.col("a").alias("key"), F.least(F.col("a"), F.col("_m")).alias("_root"))
-    return (keyed.join(root, "key", "left")
-            .select("vertex", F.coalesce(F.col("_root"), F.col("key")).getField("label").alias("label")))
+    # Each component's least vertex gives its label.
+    names = keyed.select(F.col("key").alias("_root"), F.col("label").alias("_label"))
+    found = root.join(names, "_root").select("key", F.lit(True).alias("_linked"), "_label")
+    return (keyed.join(found, "key", "left")
+            .select("vertex", F.when(F.col("_linked"), F.col("_label")).otherwise(F.col("label")).alias("label")))

@@ -173,7 +173,7 @@ def cover_vs_summary_reconciliation(spark: SparkSession, root: str) -> DataFrame
 def contributor_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Contributor records grouped into likely persons."""
     keep = ["filerid", "contributor", "zipcode", "ename"]
-    return CT.identity_clusters(accepted(spark, root, "contrib", keep))
+    return CT.identity_clusters(accepted(spark, root, "contrib", keep), work_dir(spark, "contributor_identity_clusters"))
 
 
 def committee_transfer_components(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 
 from pyspark.sql import functions as F
 
+from filingspark.operators.contributions import identity_clusters
 from filingspark.operators.graph import connected_components
 from filingspark.plans import analysis, annual
 from filingspark.plans.inputs import accepted
@@ -81,3 +82,18 @@ def test_identity_clusters_match_union_find(spark, odd_root):
         for a, b in nodes:
             want[(a, b, label, counts[(a, b)])] += 1
     assert got == want
+
+
+def test_only_linked_nodes_enter_the_graph(spark, tmp_path, monkeypatch):
+    rows = [("Ann", "17101", "Corp"), ("ANN ", "17102-1234", "corp"), ("Ann", "17103", None), ("Bob", "17101", "Corp"), ("Bob", "17101", "Inc")]
+    seen = []
+
+    def counted(edges, labels):
+        seen.append(labels.count())
+        return connected_components(edges, labels)
+
+    monkeypatch.setattr("filingspark.operators.graph.connected_components", counted)
+    contrib = spark.createDataFrame(rows, "contributor string, zipcode string, ename string")
+    got = {tuple(r) for r in identity_clusters(contrib, str(tmp_path)).collect()}
+    assert got == {("ANN", "17101", "ANN|17101", 1), ("ANN", "17102", "ANN|17101", 1), ("ANN", "17103", "ANN|17103", 1), ("BOB", "17101", "BOB|17101", 2)}
+    assert seen == [2]
