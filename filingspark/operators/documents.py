@@ -11,13 +11,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 K = ["year", "period", "filerid"]
 
+# Rows of a group that one task writes; larger groups are written in this many parts.
+LARGE_GROUP = 100_000
+PARTS = 64
+
 # Folder name of a missing partition value, which is read back as null.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,35 +42,38 @@ def fingerprint(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame
                                  F.sum(h2).alias("h2"))
 
 
-def record_lines(typed: DataFrame) -> DataFrame:
-    """Each row as a JSON record, with its group's keys and a number ``id``.
+def large_groups(typed: DataFrame) -> DataFrame:
+    """The groups of over ``LARGE_GROUP`` rows, with their first and last part."""
+    part = _part(typed)
+    return (typed.groupBy(*K).agg(F.count("*").alias("_n"), F.min(part).alias("_first"), F.max(part).alias("_last"))
+            .filter(F.col("_n") > LARGE_GROUP).drop("_n"))
 
-    The numbers hold only for one evaluation, so store the lines before use.
-    """
-    record = F.to_json(F.struct(*typed.columns), {"ignoreNullFields": "false", **TIMES})
-    return typed.select(*K, F.monotonically_increasing_id().alias("id"), record.alias("record"))
 
+def _part(typed: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*typed.columns), F.lit(PARTS))
 
-def record_documents(lines: DataFrame) -> DataFrame:
+
+def record_documents(typed: DataFrame, large: DataFrame) -> DataFrame:
     """One JSON array per (year, period, filerid), one record a line, as ``value``.
 
     A group's first line opens the array and its last line closes it.  The
     lines are in order within and across partitions, so a group of any size
-    is one document and a large one is written by several tasks.
+    is one document; those in ``large`` are written in parts, by several tasks.
     """
-    ends = lines.groupBy(*K).agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
-    # Joined by record, not by group, so a large group is no hot key.
-    marks = ends.select(F.explode(F.array_distinct(F.array("_first", "_last"))).alias("id"), "_first", "_last")
-    value = F.concat(F.when(F.col("id") == F.col("_first"), F.lit("[")).otherwise(F.lit("")), "record",
-                     F.when(F.col("id") == F.col("_last"), F.lit("]")).otherwise(F.lit(",")))
     # Spark sorts anew by nullable partition columns on writing, which could mix up the lines.
-    year, period = (F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(NO_VALUE)).alias(c) for c in ("year", "period"))
-    order = ["year", "period", "_year", "_period", "filerid", "id"]
-    return (lines.join(marks, "id", "left")
-            .select(year, period, F.col("year").alias("_year"), F.col("period").alias("_period"),
-                    "filerid", "id", value.alias("value"))
-            .repartitionByRange(*order).sortWithinPartitions(*order)
-            .select("year", "period", "value"))
+    year, period = (F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(NO_VALUE)).alias(f"_at_{c}") for c in ("year", "period"))
+    parted = typed.join(F.broadcast(large), K, "left").select(
+        year, period, *typed.columns, "_first", "_last", F.when(F.col("_first").isNotNull(), _part(typed)).alias("_part"))
+    group = ["_at_year", "_at_period", *K, "_part"]
+    # The window keeps this distribution, so the rows are shuffled once.
+    rows = Window.partitionBy(*group).orderBy("source_file", "line_no")
+    opens = (F.row_number().over(rows) == 1) & F.coalesce(F.col("_part") == F.col("_first"), F.lit(True))
+    closes = F.lead(F.lit(False), 1, True).over(rows) & F.coalesce(F.col("_part") == F.col("_last"), F.lit(True))
+    record = F.to_json(F.struct(*typed.columns), {"ignoreNullFields": "false", **TIMES})
+    value = F.concat(F.when(F.col("_opens"), F.lit("[")).otherwise(F.lit("")), record,
+                     F.when(F.col("_closes"), F.lit("]")).otherwise(F.lit(",")))
+    return (parted.repartitionByRange(*group).withColumns({"_opens": opens, "_closes": closes})
+            .select(F.col("_at_year").alias("year"), F.col("_at_period").alias("period"), value.alias("value")))
 
 
 def read_record_documents(documents: DataFrame, schema: T.StructType) -> DataFrame:

@@ -24,13 +24,13 @@ def filer_json_documents(spark: SparkSession, root: str, out: str | None = None)
     one record a line; a large one runs on in the next file by name.
     """
     out = out or work_dir(spark, "filer_json_documents")
-    staging = work_dir(spark, "record_lines")
+    staging = work_dir(spark, "large_groups")
     parts = []
     for kind in EXPORT_TABLES:
         typed = accepted(spark, root, kind)
         path = f"{out}/{kind}"
-        lines = store(D.record_lines(typed), f"{staging}/{kind}")
-        write_table(D.record_documents(lines), path, ["year", "period"], fmt="text", balance=False,
+        large = store(D.large_groups(typed), f"{staging}/{kind}")
+        write_table(D.record_documents(typed, large), path, ["year", "period"], fmt="text", balance=False,
                     lineSep="\n")
         restored = D.read_record_documents(spark.read.text(path, lineSep="\n"), typed.schema)
         flags = D.roundtrip_flags(typed, restored, D.K, typed.columns)

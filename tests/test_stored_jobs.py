@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from filingspark.operators.documents import SUMMARY_DOC_SCHEMA, roundtrip_flags, summary_cells_of, summary_documents
+from filingspark.operators.documents import SUMMARY_DOC_SCHEMA, record_documents, roundtrip_flags, summary_cells_of, summary_documents
 from filingspark.operators.exports import ingest_counts
 from filingspark.plans import cover, documents, exports
 from filingspark.plans.inputs import accepted
@@ -105,6 +105,12 @@ def test_each_group_is_one_json_array(spark, tmp_path):
     assert sorted(groups) == sorted((r.filerid, r.n_records) for r in found if r.filing_type == "expense")
 
 
+def test_records_are_shuffled_once(spark, small_root):
+    none = spark.createDataFrame([], "year string, period string, filerid string, _first long, _last long")
+    plan = record_documents(accepted(spark, small_root, "expense"), none)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_repeated_cells_are_stored_and_read_back(spark):
     # Made-up cells: a label that appears twice and a metric that appears twice.
     rows = [("f1", "2014", "1", "total", 5), ("f1", "2014", "1", "total", 7), ("f1", "2014", "1", "total", None),

@@ -3,18 +3,17 @@
 import re
 from decimal import Decimal, InvalidOperation
 
-import pytest
-
 import pyarrow as pa
+import pytest
 
 from filingspark.plans import annual
+from filingspark.sources.documents import _summary_batches
 from filingspark.sources.tables import read_table
 from tests.conftest import data_root
 
 DIV = re.compile(r'<div id="ctl00_ContentPlaceHolder1_divCFSummary">(.*?)</div>', re.S)
 TABLE = re.compile(r"<table[^>]*>(.*?)</table>", re.S)
 TAG = re.compile(r"<[^>]+>")
-from filingspark.sources.documents import _summary_batches
 
 
 def rows_of(table_html):
