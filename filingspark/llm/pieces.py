@@ -9,9 +9,9 @@ second hash has to agree as well.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 STRETCH_BYTES = 1 << 15
 BATCH_ROWS = 1000
+# Pieces encoded at once: a tokenizer's own record of a piece takes far more memory than its ids.
+ENCODED_PIECES = 4096
 
+# A remembered piece: its two hashes, where its ids stand, and when it was last met.
+_KNOWN = np.dtype([("hash", np.uint64), ("second", np.uint64), ("start", np.int64), ("size", np.int32), ("turn", np.int32)])
 _rng = np.random.default_rng(20_11)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -191,15 +195,16 @@ def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 class PieceCodes:
     """Applies ``encode`` (texts to lists of ids) once to each distinct piece and remembers the ids.
 
-    About ``limit`` pieces are remembered.  When half of that is reached, pieces that aren't met
-    again while the next half fills are forgotten, which costs time only.  Set ``fold_case`` if A-Z
-    get the same ids as a-z.
+    Up to ``limit`` pieces are remembered, in arrays sorted by hash that take some 50 bytes for each.
+    Beyond that, the half that wasn't met for longest is forgotten, which costs time only.  Set
+    ``fold_case`` if A-Z get the same ids as a-z.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], fold_case: bool = False, limit: int = 200_000):
-        self._encode, self._fold_case, self._limit = encode, fold_case, limit
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], fold_case: bool = False, limit: int = 400_000):
+        self._encode, self._fold_case, self._limit, self._turn = encode, fold_case, limit, 0
+        self._ids = np.zeros(0, np.uint32)
+        # The last hash is the largest there is, so a search always ends at a row.
+        self._known = np.array([(0xFFFFFFFFFFFFFFFF, 0, 0, 0, 0)], _KNOWN)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts as uint32, and the n + 1 offsets of each text's ids."""
@@ -210,23 +215,46 @@ class PieceCodes:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         hashes, second = piece_prints(data, starts)
         codes, distinct, first = numbered(hashes)
-        if (second != second[first][codes]).any():  # different pieces share a hash: take each piece by itself
+        unlike = (second != second[first][codes]).any()
+        if unlike:  # different pieces share a hash: take each piece by itself
             codes, distinct, first = np.arange(len(starts)), hashes, np.arange(len(starts))
-        if len(self._known) > self._limit // 2:
-            self._known, self._older = {}, self._known
-        keys = np.column_stack((distinct, second[first])).view("V16").ravel().tolist()
-        found = [self._known.get(key) or self._older.get(key) for key in keys]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if missing:
-            low = starts[first[missing]]
-            high = np.append(starts, len(data))[first[missing] + 1]
-            raw = data.tobytes()
-            texts = [raw[a:b].decode("utf-8") for a, b in zip(low.tolist(), high.tolist())]
-            for i, ids in zip(missing, self._encode(texts), strict=True):
-                found[i] = array("I", ids).tobytes()
-        self._known.update(zip(keys, found))
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        each = sizes[codes]
-        ids = gathered(np.frombuffer(b"".join(found), np.uint32), (np.cumsum(sizes) - sizes)[codes], each)
+        self._turn += 1
+        place = np.searchsorted(self._known["hash"], distinct)
+        rows = self._known[place]
+        met = (rows["hash"] == distinct) & (rows["second"] == second[first])
+        self._known["turn"][place[met]] = self._turn
+        missing = np.flatnonzero(~met)
+        if len(missing):
+            low, high = starts[first[missing]], np.append(starts, len(data))[first[missing] + 1]
+            parts = [self._encoded(data, low[i:i + ENCODED_PIECES], high[i:i + ENCODED_PIECES]) for i in range(0, len(missing), ENCODED_PIECES)]
+            new, sizes = (np.concatenate(x) for x in zip(*parts))
+            rows["hash"][missing], rows["second"][missing], rows["turn"][missing] = distinct[missing], second[first[missing]], self._turn
+            rows["start"][missing], rows["size"][missing] = len(self._ids) + np.cumsum(sizes) - sizes, sizes
+            self._ids = np.concatenate((self._ids, new))
+        each = rows["size"][codes].astype(np.int64)
+        ids = gathered(self._ids, rows["start"][codes], each)
+        if len(missing):
+            self._remember(rows[:0] if unlike else rows[missing])
         before = np.concatenate(([0], np.cumsum(each)))
         return ids, before[np.searchsorted(starts, offsets)]
+
+    def _encoded(self, data: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces ``data[low[i]:high[i]]`` in turn, and how many each has."""
+        found = self._encode([data[a:b].tobytes().decode("utf-8") for a, b in zip(low.tolist(), high.tolist())])
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def _remember(self, new: np.ndarray) -> None:
+        """Add rows whose ids stand in ``_ids`` already."""
+        # A piece whose hash is taken by another one is encoded each time.
+        new = new[self._known["hash"][np.searchsorted(self._known["hash"], new["hash"])] != new["hash"]]
+        known = np.concatenate((self._known, new))
+        known = known[np.argsort(known["hash"], kind="stable")]
+        if len(known) > self._limit:
+            latest = np.argsort(known["turn"][:-1], kind="stable")[-(self._limit // 2):]
+            known = known[np.append(np.sort(latest), len(known) - 1)]
+        sizes = known["size"].astype(np.int64)
+        if 2 * int(sizes.sum()) < len(self._ids):
+            self._ids = gathered(self._ids, known["start"], sizes)
+            known["start"] = np.cumsum(sizes) - sizes
+        self._known = known

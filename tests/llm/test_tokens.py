@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import tracemalloc
 import zlib
 from array import array
 from hashlib import sha256
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from filingspark.llm import byte_bpe, packing, token_counts, token_store
-from filingspark.llm.pieces import text_buffer
+from filingspark.llm.pieces import PieceCodes, text_buffer
 from filingspark.llm.tokens import library_codes, tokenizer_file
 
 # Texts made up to be awkward: blanks of all kinds, contractions, special-token strings, no spaces at all.
@@ -60,6 +61,40 @@ def test_regular_words_keep_their_own_ids(spark):
     assert found == {i: sha256(w.encode()).hexdigest() for i, w in enumerate(words)}
 
 
+def test_pieces_are_remembered_in_little_memory():
+    # Words made up for the test: numbers in letters, all different.
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(250_000)]
+    asked = []
+
+    def encode(texts):
+        asked.append(len(texts))
+        return [[len(x), *x.strip().encode()[:2]] for x in texts]
+
+    codes, (data, offsets) = PieceCodes(encode), text_buffer(pa.array([" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]))
+    tracemalloc.start()
+    first = codes(data, offsets)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(asked) == len(words) and max(asked) <= 5000
+    assert held - sum(x.nbytes for x in first) < 100 * len(words)
+    again = codes(data, offsets)
+    assert sum(asked) == len(words)
+    assert all((a == b).all() for a, b in zip(first, again))
+
+
+def test_forgotten_pieces_are_encoded_again():
+    # Words made up for the test.
+    texts = [" ".join(f"w{(i * j) % 97}x" for j in range(i)) for i in range(60)]
+
+    def encode(pieces):
+        return [list(x.encode()) for x in pieces]
+
+    codes = PieceCodes(encode, limit=20)
+    for text in texts + texts[::-1]:
+        ids, at = codes(*text_buffer(pa.array([text, None, text])))
+        assert bytes(ids.tolist()).decode() == text + text and at.tolist() == [0, len(text), len(text), 2 * len(text)]
+
+
 def test_byte_bpe_equals_tiktoken(documents):
     import tiktoken
 
