@@ -221,35 +221,37 @@ class PieceCodes:
         self._turn += 1
         place = np.searchsorted(self._known["hash"], distinct)
         rows = self._known[place]
-        met = (rows["hash"] == distinct) & (rows["second"] == second[first])
+        taken = rows["hash"] == distinct
+        met = taken & (rows["second"] == second[first])
         self._known["turn"][place[met]] = self._turn
         missing = np.flatnonzero(~met)
         if len(missing):
             low, high = starts[first[missing]], np.append(starts, len(data))[first[missing] + 1]
-            parts = [self._encoded(data, low[i:i + ENCODED_PIECES], high[i:i + ENCODED_PIECES]) for i in range(0, len(missing), ENCODED_PIECES)]
+            raw = data.tobytes()
+            parts = [self._encoded(raw, low[i:i + ENCODED_PIECES], high[i:i + ENCODED_PIECES]) for i in range(0, len(missing), ENCODED_PIECES)]
             new, sizes = (np.concatenate(x) for x in zip(*parts))
             rows["hash"][missing], rows["second"][missing], rows["turn"][missing] = distinct[missing], second[first[missing]], self._turn
             rows["start"][missing], rows["size"][missing] = len(self._ids) + np.cumsum(sizes) - sizes, sizes
             self._ids = np.concatenate((self._ids, new))
         each = rows["size"][codes].astype(np.int64)
         ids = gathered(self._ids, rows["start"][codes], each)
-        if len(missing):
-            self._remember(rows[:0] if unlike else rows[missing])
+        # A piece whose hash is taken by another one is encoded each time.
+        new = np.flatnonzero(~taken)
+        if len(new) and not unlike:
+            self._remember(rows[new], place[new])
         before = np.concatenate(([0], np.cumsum(each)))
         return ids, before[np.searchsorted(starts, offsets)]
 
-    def _encoded(self, data: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the pieces ``data[low[i]:high[i]]`` in turn, and how many each has."""
-        found = self._encode([data[a:b].tobytes().decode("utf-8") for a, b in zip(low.tolist(), high.tolist())])
+    def _encoded(self, raw: bytes, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces ``raw[low[i]:high[i]]`` in turn, and how many each has."""
+        found = self._encode([raw[a:b].decode("utf-8") for a, b in zip(low.tolist(), high.tolist())])
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
-    def _remember(self, new: np.ndarray) -> None:
-        """Add rows whose ids stand in ``_ids`` already."""
-        # A piece whose hash is taken by another one is encoded each time.
-        new = new[self._known["hash"][np.searchsorted(self._known["hash"], new["hash"])] != new["hash"]]
-        known = np.concatenate((self._known, new))
-        known = known[np.argsort(known["hash"], kind="stable")]
+    def _remember(self, new: np.ndarray, place: np.ndarray) -> None:
+        """Insert rows whose ids stand in ``_ids`` already, each before the row at its ``place``."""
+        order = np.argsort(new["hash"])
+        known = np.insert(self._known, place[order], new[order])
         if len(known) > self._limit:
             latest = np.argsort(known["turn"][:-1], kind="stable")[-(self._limit // 2):]
             known = known[np.append(np.sort(latest), len(known) - 1)]

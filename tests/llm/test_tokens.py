@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import tracemalloc
 import zlib
@@ -14,7 +15,7 @@ import pytest
 
 from filingspark.llm import byte_bpe, packing, token_counts, token_store
 from filingspark.llm.pieces import PieceCodes, text_buffer
-from filingspark.llm.tokens import library_codes, tokenizer_file
+from filingspark.llm.tokens import PLAIN, keeps_plain, library_codes, tokenizer_file
 
 # Texts made up to be awkward: blanks of all kinds, contractions, special-token strings, no spaces at all.
 TEXTS = [None, "", " ", "  a", "a  b", "a\n\nb\nc", "a \n b", "x y  z  w", "don't we'll 'tis\n's", "Ünïcödé Σίσυφος ΟΔΟΣ",
@@ -61,6 +62,15 @@ def test_regular_words_keep_their_own_ids(spark):
     assert found == {i: sha256(w.encode()).hexdigest() for i, w in enumerate(words)}
 
 
+def test_plain_texts_are_not_normalized():
+    with open(tokenizer_file("word_bpe_49k.json"), "rb") as file:
+        described = json.loads(file.read())["normalizer"]
+    assert keeps_plain(described)
+    for other in (None, {"type": "Prepend", "prepend": "_"}, {"type": "Replace", "pattern": {"String": " "}, "content": "_"}):
+        assert not keeps_plain(other) and not keeps_plain({"type": "Sequence", "normalizers": [described, other]})
+    assert all(map(PLAIN, ["a", " a", "it's", "~1!"])) and not any(map(PLAIN, ["", " ", "  a", "a b", "A", "a\n", "\ta", "é", "\x7f"]))
+
+
 def test_pieces_are_remembered_in_little_memory():
     # Words made up for the test: numbers in letters, all different.
     words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(250_000)]
